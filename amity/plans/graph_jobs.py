@@ -88,3 +88,44 @@ def triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clustering_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Local clustering coefficient per id with at least one friend."""
     return g.clustering_coefficients(g.friendship_edges(_lists(spark, tables_dir)))
+
+
+def _graph(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    lists = _lists(spark, tables_dir)
+    return g.graph_nodes(lists), g.friendship_edges(lists)
+
+
+def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Component of every id, labelled by its smallest id, with the component size."""
+    from amity.operators.graph_iterative import connected_components as cc
+    return cc(*_graph(spark, tables_dir))
+
+
+def friend_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank (damping 0.85) of every id in the undirected friendship graph."""
+    from amity.operators.graph_iterative import pagerank
+    return pagerank(*_graph(spark, tables_dir))
+
+
+def friend_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Communities found by label propagation."""
+    from amity.operators.graph_iterative import label_propagation
+    return label_propagation(*_graph(spark, tables_dir))
+
+
+def friend_hops(spark: SparkSession, tables_dir: str, source: int = 1) -> DataFrame:
+    """Friendship distance from ``source`` to every id it reaches."""
+    from amity.operators.graph_iterative import hops_from
+    return hops_from(*_graph(spark, tables_dir), source=source)
+
+
+def friend_k_core(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Core number of every id."""
+    from amity.operators.graph_iterative import core_numbers
+    return core_numbers(*_graph(spark, tables_dir))
+
+
+def approx_median_mutual_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median of literal pair counts and the pairs below it."""
+    from amity.operators.approx import approx_median_mutual_count as approx_median
+    return approx_median(fr.literal_mutual_counts(_lists(spark, tables_dir)))

@@ -36,11 +36,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     The setting is read from the session; it is an error to run such a job
     without it.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
     sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    if not path:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        # A single-machine session has no shared storage to name: use a private
+        # folder of this run, created once and then reused through the setting.
+        import tempfile
+        path = tempfile.mkdtemp(prefix="amity-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path.rstrip("/")

@@ -131,3 +131,17 @@ def reviewer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """KMeans segments of reviewers by category mix and stars given."""
     t = Tables(spark, tables_dir)
     return ml.reviewer_segments(t.businesses, _current(t))
+
+
+def export_reviews_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write current reviews partitioned by month written; return the per-month summary.
+
+    The table goes to a fresh folder of this run under the session's
+    checkpoint folder; ``amity.plans.outputs.export_reviews_by_month`` writes
+    to a chosen location.
+    """
+    import uuid
+
+    from amity.plans.outputs import export_reviews_by_month as export
+    target = f"{checkpoint_dir(spark)}/exports/reviews_by_month-{uuid.uuid4().hex}"
+    return export(_current(Tables(spark, tables_dir)), target)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from amity.functions.text import strip_ws
 from amity.functions.timeparts import utc_date, utc_month
-from amity.operators.reviews import business_categories, business_mean_ratings, rated
+from amity.operators.reviews import (business_categories, business_mean_ratings, hot_businesses,
+                                     rated)
 from amity.operators.skew import salted_join
 
 RANK_BUCKETS = 16
@@ -50,7 +51,7 @@ def place_user_ratings_current(businesses: DataFrame, current: DataFrame, review
     place_ids = (businesses.where(F.col("full_address").contains(place))
                  .select("business_id").distinct())
     in_place = salted_join(rated(current).select("business_id", "user_id", "stars"),
-                           place_ids, "business_id")
+                           place_ids, "business_id", hot=hot_businesses(current))
     per_user = in_place.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("review_count"), F.avg("stars").alias("avg_rating"))
     names = reviewers.groupBy("user_id").agg(F.min("name").alias("name"))
@@ -160,12 +161,13 @@ def user_category_affinity(businesses: DataFrame, current: DataFrame) -> DataFra
     per_pair = rated(current).groupBy("user_id", "business_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("stars").alias("s"))
     cats = business_categories(businesses)
-    applied = salted_join(per_pair, cats, "business_id")
+    hot = hot_businesses(current)
+    applied = salted_join(per_pair, cats, "business_id", hot=hot)
     per_cat = applied.groupBy("user_id", "category").agg(
         F.sum("n").cast("long").alias("review_count"),
         (F.sum("s") / F.sum("n")).alias("avg_rating"))
     with_cats = cats.select("business_id").distinct()
-    per_user = (salted_join(per_pair, with_cats, "business_id")
+    per_user = (salted_join(per_pair, with_cats, "business_id", hot=hot)
                 .groupBy("user_id").agg(F.sum("n").alias("user_total")))
     return (per_cat.join(per_user, "user_id")
             .select("user_id", "category", "review_count", "avg_rating",
@@ -190,7 +192,7 @@ def user_rating_bias(current: DataFrame) -> DataFrame:
     """Per reviewer: mean stars and mean residual against each reviewed business's mean."""
     r = rated(current).select("user_id", "business_id", "stars")
     biz_mean = r.groupBy("business_id").agg(F.avg("stars").alias("biz_avg"))
-    joined = salted_join(r, biz_mean, "business_id")
+    joined = salted_join(r, biz_mean, "business_id", hot=hot_businesses(current))
     return joined.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("review_count"),
         F.avg("stars").alias("avg_rating"),

@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from amity.operators.reviews import business_categories, business_mean_ratings, rated
+from amity.operators.reviews import (business_categories, business_mean_ratings, hot_businesses,
+                                     rated)
 from amity.operators.skew import salted_join
 
 MG_COUNTERS = 2000
@@ -96,7 +97,7 @@ def sampled_category_means(businesses: DataFrame, reviews: DataFrame, fraction:
     with the lowest draw, so every category reports at least one review.
     """
     applied = salted_join(rated(reviews).select("business_id", "stars"),
-                          business_categories(businesses), "business_id")
+                          business_categories(businesses), "business_id", hot=hot_businesses(reviews))
     u = F.rand(seed)
     drawn = applied.withColumn("_u", u)
     keep = F.col("_u") < fraction

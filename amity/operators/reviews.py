@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from amity.functions.categories import category_items, category_list
-from amity.operators.skew import salted_join
+from amity.operators.skew import hot_keys, salted_join
 
 DEFAULT_PLACE = "Pittsburgh"
 
@@ -30,6 +30,11 @@ def rated(reviews: DataFrame) -> DataFrame:
     return reviews.where(F.col("stars").isNotNull())
 
 
+def hot_businesses(reviews: DataFrame) -> DataFrame:
+    """Business ids holding more than 0.2% of the review rows (a bounded, broadcastable set)."""
+    return hot_keys(reviews.select("business_id"), ["business_id"])
+
+
 def businesses_in_place(businesses: DataFrame, place: str = DEFAULT_PLACE) -> DataFrame:
     """Business rows whose address contains ``place`` (case-sensitive; null never matches)."""
     return businesses.where(F.col("full_address").contains(place))
@@ -94,7 +99,7 @@ def place_user_ratings(businesses: DataFrame, reviews: DataFrame, reviewers: Dat
               .agg(F.count(F.lit(1)).alias("w")))
     per_pair = rated(reviews).groupBy("business_id", "user_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("stars").alias("s"))
-    weighted = salted_join(per_pair, weight, "business_id")
+    weighted = salted_join(per_pair, weight, "business_id", hot=hot_businesses(reviews))
     means = weighted.groupBy("user_id").agg(
         (F.sum(F.col("s") * F.col("w")) / F.sum(F.col("n") * F.col("w"))).alias("avg_rating"))
     return means.join(reviewers.select("user_id", "name"), "user_id").select(
@@ -137,7 +142,8 @@ def category_reviewer_stats(businesses: DataFrame, reviews: DataFrame) -> DataFr
     category is spread over many tasks instead of one distinct-set per category.
     """
     triples = rated(reviews).select("business_id", "user_id", "stars").distinct()
-    applied = salted_join(triples, business_categories(businesses), "business_id")
+    applied = salted_join(triples, business_categories(businesses), "business_id",
+                          hot=hot_businesses(reviews))
     per_user = (applied.select("category", "user_id", "stars").distinct()
                 .groupBy("category", "user_id")
                 .agg(F.count(F.lit(1)).alias("ratings"), F.min("stars").alias("lowest")))
@@ -156,7 +162,8 @@ def approx_category_reviewers(businesses: DataFrame, reviews: DataFrame,
     sketch, whatever its number of reviews.
     """
     pairs = rated(reviews).select("business_id", "user_id").distinct()
-    applied = salted_join(pairs, business_categories(businesses), "business_id")
+    applied = salted_join(pairs, business_categories(businesses), "business_id",
+                          hot=hot_businesses(reviews))
     return applied.groupBy("category").agg(
         F.approx_count_distinct("user_id", rsd).cast("long").alias("approx_reviewers"))
 

@@ -67,9 +67,12 @@ def literal_mutual_counts(friend_lists: DataFrame) -> DataFrame:
     # (row, token) with each token once per row: the membership table for probes.
     row_tokens = (rows.select(*row_id, F.explode(F.array_distinct("friends")).alias("token"))
                   .distinct())
-    # Rows contributing to each pair, each row once per pair.
-    contrib = (rows
-               .select(*row_id, F.size(F.array_distinct("friends")).alias("n_distinct"),
+    # Rows contributing to each pair, each row once per pair. The row's distinct
+    # token count is computed before the explode: an expression placed beside a
+    # generator is evaluated once per generated row, which for a hub's list
+    # would cost the square of its length.
+    contrib = (rows.withColumn("n_distinct", F.size(F.array_distinct("friends")))
+               .select(*row_id, "n_distinct",
                        F.explode(F.filter("friends", lambda t: t != "")).alias("token"))
                .withColumn("friend", token_id(F.col("token")))
                .select(F.least("owner", "friend").alias("user_a"),

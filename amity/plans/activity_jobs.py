@@ -145,3 +145,9 @@ def export_reviews_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     from amity.plans.outputs import export_reviews_by_month as export
     target = f"{checkpoint_dir(spark)}/exports/reviews_by_month-{uuid.uuid4().hex}"
     return export(_current(Tables(spark, tables_dir)), target)
+
+
+def co_reviewer_pairs(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For each reviewer, the ``k`` reviewers sharing the most reviewed businesses (at least 2)."""
+    from amity.operators.neighbors import co_reviewer_pairs as co_reviewers
+    return co_reviewers(_current(Tables(spark, tables_dir)), k)

@@ -129,3 +129,9 @@ def approx_median_mutual_count(spark: SparkSession, tables_dir: str) -> DataFram
     """Approximate median of literal pair counts and the pairs below it."""
     from amity.operators.approx import approx_median_mutual_count as approx_median
     return approx_median(fr.literal_mutual_counts(_lists(spark, tables_dir)))
+
+
+def friend_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For each id, the ``k`` non-friends sharing the most friends with it."""
+    from amity.operators.neighbors import friend_recommendations as recommend
+    return recommend(g.friendship_edges(_lists(spark, tables_dir)), k)

@@ -191,7 +191,7 @@ def category_rating_stats(businesses: DataFrame, reviews: DataFrame) -> DataFram
     bm = _business_moments(reviews)
     applied = bm.join(business_categories(businesses), "business_id")
     cat = applied.groupBy("category").agg(
-        F.countDistinct("business_id").alias("business_count"),
+        F.count(F.lit(1)).alias("business_count"),
         F.sum("n").cast("long").alias("review_count"),
         (F.sum("s") / F.sum("n")).alias("avg_rating"),
         F.min("lo").alias("min_rating"),

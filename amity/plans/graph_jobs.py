@@ -135,3 +135,9 @@ def friend_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) ->
     """For each id, the ``k`` non-friends sharing the most friends with it."""
     from amity.operators.neighbors import friend_recommendations as recommend
     return recommend(g.friendship_edges(_lists(spark, tables_dir)), k)
+
+
+def friend_link_prediction(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Each id's top shared-friend candidates scored by a model trained on held-out friendships."""
+    from amity.operators.learning import friend_link_prediction as predict
+    return predict(g.friendship_edges(_lists(spark, tables_dir)), k)

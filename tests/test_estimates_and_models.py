@@ -134,3 +134,23 @@ def test_top_k_per_group_matches_single_window(spark, t):
     exact = {(r.category, r.rank, r.business_id)
              for r in applied.withColumn("rank", F.row_number().over(w)).where("rank <= 3").collect()}
     assert got == exact
+
+
+def test_link_prediction_ranks_hidden_friendships(spark, t):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from amity.operators import graph as g
+    edges = g.friendship_edges(t.friend_lists)
+    hidden = F.pmod(F.xxhash64("user_a", "user_b", F.lit(99)), F.lit(1000)) < 100
+    visible = edges.where(~hidden)
+    answer = edges.where(hidden).select("user_a", "user_b", F.lit(1.0).alias("label"))
+    pred = ml.friend_link_prediction(visible, 10).cache()
+    labelled = (pred.withColumn("user_a", F.least("user_id", "candidate_id"))
+                .withColumn("user_b", F.greatest("user_id", "candidate_id"))
+                .join(answer, ["user_a", "user_b"], "left")
+                .withColumn("label", F.coalesce("label", F.lit(0.0))))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(labelled)
+    assert auc > 0.55
+    friends = {(r.user_a, r.user_b) for r in visible.collect()}
+    assert not any((min(r.user_id, r.candidate_id), max(r.user_id, r.candidate_id)) in friends
+                   for r in pred.collect())

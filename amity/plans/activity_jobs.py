@@ -151,3 +151,9 @@ def co_reviewer_pairs(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
     """For each reviewer, the ``k`` reviewers sharing the most reviewed businesses (at least 2)."""
     from amity.operators.neighbors import co_reviewer_pairs as co_reviewers
     return co_reviewers(_current(Tables(spark, tables_dir)), k)
+
+
+def similar_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Business pairs whose reviewer sets overlap (at least 2 shared, Jaccard at least 0.1)."""
+    from amity.operators.neighbors import similar_businesses as similar
+    return similar(_current(Tables(spark, tables_dir)))

@@ -16,7 +16,8 @@ def counts(df):
     return {(r.user_a, r.user_b): r.mutual_count for r in df.collect()}
 
 
-# Each graph: rows, literal counts, median, pairs below the median, undirected counts.
+# Made-up friendship lists. Each graph: rows, literal counts, median, pairs below the
+# median, undirected counts.
 GRAPHS = {
     "one_sided": (
         [(1, ["2", "3", "4", "5"]), (2, ["1", "3", "6", "5"])],

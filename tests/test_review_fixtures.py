@@ -12,6 +12,10 @@ from amity.sources.tables import BUSINESSES_SCHEMA, REVIEWERS_SCHEMA, REVIEWS_SC
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
+# Made-up businesses, reviews and reviewers: a repeated business row, a street named
+# Pittsburgh, a lower-case city, an empty category list, an unknown reviewer and
+# business, a shared display name and a name wider than its report column.
+
 BUSINESSES = [
     ("b1", "1 Main St Pittsburgh, PA", "List(Food, Coffee & Tea)"),
     ("b2", "2 Oak Ave Pittsburgh, PA", "List(Food, Men's Clothing)"),

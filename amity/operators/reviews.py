@@ -136,13 +136,15 @@ def user_mean_ratings(reviews: DataFrame) -> DataFrame:
 def category_reviewer_stats(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per category: distinct (reviewer, stars) pairs, distinct reviewers, lowest stars.
 
-    Reviews are first reduced to distinct ``(business, user, stars)``; the join to
-    categories is salted; the two distinct counts are then computed in two
-    grouping steps keyed by ``(category, user)`` and ``category``, so the largest
-    category is spread over many tasks instead of one distinct-set per category.
+    The join of the three needed review columns to categories is salted; the
+    two distinct counts are then computed in two grouping steps keyed by
+    ``(category, user)`` and ``category``, so the largest category is spread over
+    many tasks instead of one distinct-set per category. Repeated reviews are
+    dropped by the map-side half of the first de-duplication, so no separate
+    de-duplication of the reviews is paid for up front.
     """
-    triples = rated(reviews).select("business_id", "user_id", "stars").distinct()
-    applied = salted_join(triples, business_categories(businesses), "business_id",
+    rows = rated(reviews).select("business_id", "user_id", "stars")
+    applied = salted_join(rows, business_categories(businesses), "business_id",
                           hot=hot_businesses(reviews))
     per_user = (applied.select("category", "user_id", "stars").distinct()
                 .groupBy("category", "user_id")
@@ -157,11 +159,10 @@ def approx_category_reviewers(businesses: DataFrame, reviews: DataFrame,
                               rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct reviewers per category.
 
-    Reviews are reduced to distinct ``(business, user)`` per task-side partial
-    aggregate before the salted join; each category then keeps one fixed-size
-    sketch, whatever its number of reviews.
+    Each category keeps one fixed-size sketch, whatever its number of reviews;
+    sketches combine map-side, so only sketches cross the network.
     """
-    pairs = rated(reviews).select("business_id", "user_id").distinct()
+    pairs = rated(reviews).select("business_id", "user_id")
     applied = salted_join(pairs, business_categories(businesses), "business_id",
                           hot=hot_businesses(reviews))
     return applied.groupBy("category").agg(

@@ -14,8 +14,10 @@ intersects per pair, which costs the sum of squared list lengths and puts a
 hub's list into thousands of arrays. Here each row is identified once, and a
 pair is resolved by probing: the tokens of the pair's smallest row are looked
 up in the other rows through an equi-join on ``(row, token)``, a key that is
-unique per row and therefore never skewed. Work per pair is the size of its
-smallest row, the classic bound of degree-ordered triangle counting.
+unique per row. Work per pair is the size of its smallest row, the classic
+bound of degree-ordered triangle counting. A hub's row can still be probed for
+one popular token by every pair it forms (at most its own length); adaptive
+execution splits such a partition of the semi join.
 """
 
 from __future__ import annotations

@@ -2,6 +2,8 @@
 
 Delivery jobs (text exports, tables, stored updates) write to ``--output``;
 every other job name runs the query and prints up to ``--show`` rows.
+``load_delivery_files`` reads the four delivered text files from the ``--tables``
+folder and writes the stored tables to ``--output``.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ DELIVERY_JOBS = {
     "upsert_businesses": outputs.apply_business_delivery,
     "upsert_reviewers": outputs.apply_reviewer_delivery,
     "mutual_counts_after_delivery": outputs.apply_adjacency_delivery,
+    "load_delivery_files": outputs.load_delivery_files,
 }
 
 def _coerce(value: str):

@@ -184,3 +184,40 @@ def apply_adjacency_delivery(spark: SparkSession, tables_dir: str, store: str) -
     version = table.commit(updated.select("user_id", "friends"))
     parsed.quarantine.write.mode("errorifexists").parquet(f"{store}/quarantine/version={version}")
     return g.symmetric_mutual_counts(g.friendship_edges(table.read(version)))
+
+
+def load_delivery_files(spark: SparkSession, text_dir: str, output: str) -> DataFrame:
+    """Parse the four delivered text files into the stored tables under ``output``.
+
+    Writes ``businesses``, ``reviews``, ``reviewers`` and ``friend_lists`` (the
+    valid rows, with text files carrying no load times) plus ``landing_lines`` and a
+    ``quarantine`` of every rejected line with its reason, so every job can run
+    on ``output`` afterwards. Returns the per-file counts of valid and rejected lines.
+    """
+    from amity.sources.tables import table_path
+    from amity.sources.text import read_delivery_files
+
+    lines = read_delivery_files(spark, text_dir)
+    lines.write.mode("errorifexists").parquet(table_path(output, "landing_lines"))
+    landed = spark.read.parquet(table_path(output, "landing_lines"))
+    reviews = landing.parse_review_lines(landed)
+    businesses = landing.parse_business_lines(landed)
+    reviewers = landing.parse_reviewer_lines(landed)
+    adjacency = landing.parse_adjacency_lines(landed)
+    no_time = F.lit(None).cast("timestamp")
+    reviews.valid.select("review_id", "user_id", "business_id", "stars",
+                         no_time.alias("created_at"), no_time.alias("loaded_at")) \
+        .write.mode("errorifexists").parquet(table_path(output, "reviews"))
+    businesses.valid.select("business_id", "full_address", "categories_raw") \
+        .write.mode("errorifexists").parquet(table_path(output, "businesses"))
+    reviewers.valid.select("user_id", "name", "url") \
+        .write.mode("errorifexists").parquet(table_path(output, "reviewers"))
+    adjacency.valid.select("user_id", "friends") \
+        .write.mode("errorifexists").parquet(table_path(output, "friend_lists"))
+    rejected = (reviews.quarantine.unionByName(businesses.quarantine)
+                .unionByName(reviewers.quarantine).unionByName(adjacency.quarantine))
+    rejected.write.mode("errorifexists").parquet(f"{output.rstrip('/')}/quarantine")
+    bad = spark.read.parquet(f"{output.rstrip('/')}/quarantine")
+    return (landed.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
+            .join(bad.groupBy("file_name").agg(F.count(F.lit(1)).alias("rejected")), "file_name", "left")
+            .select("file_name", "lines", F.coalesce("rejected", F.lit(0)).alias("rejected")))

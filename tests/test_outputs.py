@@ -95,3 +95,29 @@ def test_ingest_outputs_cover_every_line(spark, sf001, workdir):
     bad = spark.read.parquet(f"{out}/quarantine")
     assert valid + bad.count() == lines
     assert set(bad.columns) == {"file_name", "line_no", "value", "reason"}
+
+
+def test_text_files_load_into_tables(spark, sf001, workdir):
+    # Lay the stored delivery lines out as the four text files, then load them back.
+    lines = Tables(spark, sf001).landing_lines
+    text_dir = workdir / "text"
+    text_dir.mkdir()
+    expected = {}
+    for name in ("review.csv", "business.csv", "user.csv", "mutual.txt"):
+        rows = [r.value for r in lines.where(F.col("file_name") == name).orderBy("line_no").collect()]
+        expected[name] = rows
+        with open(text_dir / name, "w", encoding="utf-8", newline="") as fh:
+            fh.write("".join(v.replace("\r", "") + "\n" for v in rows))
+    out = str(workdir / "tables")
+    summary = {r.file_name: (r.lines, r.rejected)
+               for r in outputs.load_delivery_files(spark, str(text_dir), out).collect()}
+    assert {k: v[0] for k, v in summary.items()} == {k: len(v) for k, v in expected.items()}
+    landed = spark.read.parquet(f"{out}/landing_lines.parquet")
+    for name, rows in expected.items():
+        got = [r.value for r in landed.where(F.col("file_name") == name).orderBy("line_no").collect()]
+        assert got == [v.replace("\r", "") for v in rows]
+    from amity.plans.review_jobs import place_user_ratings
+    assert place_user_ratings(spark, out).count() >= 0
+    stored = Tables(spark, out)
+    valid = summary["review.csv"][0] - summary["review.csv"][1]
+    assert stored.reviews.count() == valid

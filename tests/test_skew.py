@@ -19,7 +19,8 @@ def frames(spark):
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()),
+                  key=lambda row: tuple((v is None, "" if v is None else v) for v in row))
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

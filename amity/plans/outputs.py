@@ -52,14 +52,14 @@ def export_place_ratings(spark: SparkSession, tables_dir: str, output: str,
 def export_top_businesses(spark: SparkSession, tables_dir: str, output: str, k: int = 10) -> None:
     """Write the top-businesses report."""
     t = Tables(spark, tables_dir)
-    _write_report(reports.top_businesses_report(rv.top_businesses_by_rating(t.businesses, t.reviews, k)),
+    _write_report(reports.top_businesses_report(rv.top_businesses_by_rating(t.businesses, t.reviews, k), k),
                   output)
 
 
 def export_top_contributors(spark: SparkSession, tables_dir: str, output: str, k: int = 10) -> None:
     """Write the top-contributors report."""
     t = Tables(spark, tables_dir)
-    _write_report(reports.top_contributors_report(rv.top_review_contributors(t.reviews, t.reviewers, k)),
+    _write_report(reports.top_contributors_report(rv.top_review_contributors(t.reviews, t.reviewers, k), k),
                   output)
 
 

@@ -36,7 +36,7 @@ def top_businesses_by_rating(spark: SparkSession, tables_dir: str, k: int = 10)
 
 def top_businesses_report(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Top businesses as numbered fixed-width report lines."""
-    return reports.top_businesses_report(top_businesses_by_rating(spark, tables_dir, k))
+    return reports.top_businesses_report(top_businesses_by_rating(spark, tables_dir, k), k)
 
 
 def review_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def top_review_contributors(spark: SparkSession, tables_dir: str, k: int = 10) -
 
 def top_contributors_report(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Top contributors as numbered fixed-width report lines."""
-    return reports.top_contributors_report(top_review_contributors(spark, tables_dir, k))
+    return reports.top_contributors_report(top_review_contributors(spark, tables_dir, k), k)
 
 
 def category_reviewer_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

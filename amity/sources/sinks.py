@@ -57,8 +57,17 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], start: int = 1,
 
 
 def report_lines(header: str, body: DataFrame, line: Column,
-                 order_by: Sequence[Column | str]) -> DataFrame:
-    """``line_no, line``: the header as line 1, then one line per body row in order."""
-    numbered = number_rows(body.withColumn("line", line), order_by, start=2)
+                 order_by: Sequence[Column | str], max_rows: int | None = None) -> DataFrame:
+    """``line_no, line``: the header as line 1, then one line per body row in order.
+
+    ``max_rows`` states a proven bound on the body (a top-k result); such a body
+    is numbered with one ordered window, which is cheaper than the distributed
+    numbering and safe because it never holds more than ``max_rows`` rows.
+    """
+    if max_rows is not None:
+        numbered = body.withColumn("line", line).withColumn(
+            "line_no", (F.row_number().over(Window.orderBy(*order_by)) + 1).cast("long"))
+    else:
+        numbered = number_rows(body.withColumn("line", line), order_by, start=2)
     head = body.sparkSession.createDataFrame([(1, header)], "line_no long, line string")
     return head.unionByName(numbered.select("line_no", "line"))

@@ -21,6 +21,11 @@ DELIVERY_JOBS = {
     "top_businesses_by_rating": outputs.export_top_businesses,
     "top_review_contributors": outputs.export_top_contributors,
     "category_reviewer_stats": outputs.export_category_report,
+    "pair_count_lines": outputs.export_mutual_friend_counts,
+    "place_ratings_report": outputs.export_place_ratings,
+    "top_businesses_report": outputs.export_top_businesses,
+    "top_contributors_report": outputs.export_top_contributors,
+    "category_report": outputs.export_category_report,
     "ingest_review_lines": lambda s, t, o: outputs.write_ingest(s, t, o, "review"),
     "ingest_business_lines": lambda s, t, o: outputs.write_ingest(s, t, o, "business"),
     "ingest_reviewer_lines": lambda s, t, o: outputs.write_ingest(s, t, o, "user"),

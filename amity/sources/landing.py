@@ -80,8 +80,13 @@ def _fields(text: Column) -> Column:
     return split_literal(text, "::")
 
 
-def _split(tagged: DataFrame, columns: list[Column]) -> Parsed:
-    valid = tagged.where(F.col("reason").isNull()).select(*columns)
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Project ``df`` onto a declared schema: its columns, in its order, with its types."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def _split(tagged: DataFrame, columns: list[Column], schema: T.StructType) -> Parsed:
+    valid = conform(tagged.where(F.col("reason").isNull()).select(*columns), schema)
     quarantine = (tagged.where(F.col("reason").isNotNull())
                   .select("file_name", "line_no", F.col("raw").alias("value"), "reason"))
     return Parsed(valid, quarantine)
@@ -107,8 +112,8 @@ def parse_review_lines(landing: DataFrame) -> Parsed:
         F.get(F.col("f"), 0).alias("review_id"),
         F.get(F.col("f"), 1).alias("user_id"),
         F.get(F.col("f"), 2).alias("business_id"),
-        stars_text.cast("double").alias("stars"),
-    ])
+        stars_text.try_cast("double").alias("stars"),
+    ], REVIEW_LINE_SCHEMA)
 
 
 def parse_business_lines(landing: DataFrame) -> Parsed:
@@ -134,7 +139,7 @@ def parse_business_lines(landing: DataFrame) -> Parsed:
         F.get(F.col("f"), 1).alias("full_address"),
         cats.alias("categories_raw"),
         categories.alias("categories"),
-    ])
+    ], BUSINESS_LINE_SCHEMA)
 
 
 def parse_reviewer_lines(landing: DataFrame) -> Parsed:
@@ -149,7 +154,7 @@ def parse_reviewer_lines(landing: DataFrame) -> Parsed:
         F.get(F.col("f"), 0).alias("user_id"),
         F.get(F.col("f"), 1).alias("name"),
         F.get(F.col("f"), 2).alias("url"),
-    ])
+    ], REVIEWER_LINE_SCHEMA)
 
 
 def parse_adjacency_lines(landing: DataFrame) -> Parsed:
@@ -164,7 +169,8 @@ def parse_adjacency_lines(landing: DataFrame) -> Parsed:
     owner_text = strip_ws(F.substring_index(F.col("text"), "\t", 1))
     rest = F.col("text").substr(tab + 1, F.lit(1 << 30))
     tokens = split_literal(rest, ",")
-    bad_token = F.exists(tokens, lambda t: (t != "") & ~strip_ws(t).rlike(_INTEGER))
+    bad_token = F.exists(tokens, lambda t: (t != "") & (~strip_ws(t).rlike(_INTEGER)
+                                                        | strip_ws(t).try_cast("long").isNull()))
     owner = F.expr("try_cast(owner_text AS BIGINT)")
     tagged = (lines.withColumn("owner_text", owner_text)
               .withColumn("tokens", tokens)
@@ -175,6 +181,6 @@ def parse_adjacency_lines(landing: DataFrame) -> Parsed:
                           .when(bad_token, "bad_token")))
     return _split(tagged, [
         "line_no",
-        F.col("owner_text").cast("long").alias("user_id"),
+        F.col("owner_text").try_cast("long").alias("user_id"),
         F.col("tokens").alias("friends"),
-    ])
+    ], ADJACENCY_LINE_SCHEMA)

@@ -199,23 +199,35 @@ def user_rating_bias(current: DataFrame) -> DataFrame:
         F.avg(F.col("stars") - F.col("biz_avg")).alias("avg_residual"))
 
 
-def business_rank_in_category(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
+def business_rank_in_category(businesses: DataFrame, reviews: DataFrame,
+                              resolution: float = 1e-3) -> DataFrame:
     """Percentile position of each rated business's mean within each of its categories.
 
     ``pct_rank`` = businesses of the category with a strictly lower mean over
-    (businesses in the category - 1), computed from a per-category histogram of
-    distinct means, so the window runs over distinct values, not businesses.
+    (businesses in the category - 1), and 0 for a category of one; ties share a
+    value. The count of lower means is a prefix sum over the category's value
+    histogram, taken in two bounded steps so a category holding half of all
+    businesses is never sorted by one task: means are grouped into buckets of
+    width ``resolution``, a running sum over each category's buckets (their number
+    is bounded by the rating range) gives each bucket's offset, and a running sum
+    inside each bucket (over the few distinct means it holds) adds the rest.
     """
     applied = (business_mean_ratings(businesses, reviews).select("business_id", "avg_rating")
                .join(business_categories(businesses), "business_id"))
-    hist = applied.groupBy("category", "avg_rating").agg(F.count(F.lit(1)).alias("c"))
-    below = Window.partitionBy("category").orderBy("avg_rating").rowsBetween(
+    hist = (applied.groupBy("category", "avg_rating").agg(F.count(F.lit(1)).alias("c"))
+            .withColumn("bucket", F.floor(F.col("avg_rating") / resolution)))
+    per_bucket = hist.groupBy("category", "bucket").agg(F.sum("c").alias("bc"))
+    before_bucket = Window.partitionBy("category").orderBy("bucket").rowsBetween(
         Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("category")
-    ranked = hist.select(
-        "category", "avg_rating",
-        F.coalesce(F.sum("c").over(below), F.lit(0)).alias("lower"),
-        F.sum("c").over(whole).alias("n"))
+    offsets = per_bucket.select(
+        "category", "bucket",
+        F.coalesce(F.sum("bc").over(before_bucket), F.lit(0)).alias("offset"),
+        F.sum("bc").over(Window.partitionBy("category")).alias("n"))
+    inside = Window.partitionBy("category", "bucket").orderBy("avg_rating").rowsBetween(
+        Window.unboundedPreceding, -1)
+    ranked = (hist.join(offsets, ["category", "bucket"])
+              .select("category", "avg_rating", "n",
+                      (F.col("offset") + F.coalesce(F.sum("c").over(inside), F.lit(0))).alias("lower")))
     pct = F.when(F.col("n") > 1, F.col("lower") / (F.col("n") - 1)).otherwise(F.lit(0.0))
     return (applied.join(ranked, ["category", "avg_rating"])
             .select("category", "business_id", "avg_rating", pct.alias("pct_rank")))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amity.functions.timeparts import hours_between
-from amity.operators.skew import salted_join
+from amity.operators.skew import hot_keys, salted_join
 
 REVIEW_COLUMNS = ["review_id", "user_id", "business_id", "stars", "created_at", "loaded_at"]
 LATE_AFTER_HOURS = 24.0
@@ -105,10 +105,11 @@ def orphan_reviews(reviews: DataFrame, reviewers: DataFrame, businesses: DataFra
     """Review rows whose reviewer or business id is missing from its dimension."""
     users = reviewers.select("user_id").distinct().withColumn("_user_known", F.lit(True))
     biz = businesses.select("business_id").distinct().withColumn("_biz_known", F.lit(True))
+    rows = reviews.select("review_id", "user_id", "business_id", "loaded_at")
     flagged = salted_join(
-        reviews.select("review_id", "user_id", "business_id", "loaded_at")
-        .join(users, "user_id", "left"),
-        biz, "business_id", how="left")
+        salted_join(rows, users, "user_id", how="left",
+                    hot=hot_keys(reviews.select("user_id"), ["user_id"])),
+        biz, "business_id", how="left", hot=hot_keys(reviews.select("business_id"), ["business_id"]))
     missing_user = F.col("_user_known").isNull()
     missing_biz = F.col("_biz_known").isNull()
     return (flagged.where(missing_user | missing_biz)
@@ -129,7 +130,10 @@ def review_quality_report(reviews: DataFrame, reviewers: DataFrame,
     """One row per data-quality check: how many review rows fail it, and their share."""
     users = reviewers.select("user_id").distinct().withColumn("_u", F.lit(True))
     biz = businesses.select("business_id").distinct().withColumn("_b", F.lit(True))
-    flagged = salted_join(reviews.join(users, "user_id", "left"), biz, "business_id", how="left")
+    flagged = salted_join(
+        salted_join(reviews, users, "user_id", how="left",
+                    hot=hot_keys(reviews.select("user_id"), ["user_id"])),
+        biz, "business_id", how="left", hot=hot_keys(reviews.select("business_id"), ["business_id"]))
     delay = F.unix_micros("loaded_at") - F.unix_micros("created_at")
     whole = F.col("stars").isin(1.0, 2.0, 3.0, 4.0, 5.0)
 

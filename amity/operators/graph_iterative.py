@@ -93,7 +93,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     recurrence evaluated on the driver, and each round is a single join and
     aggregation over the arcs. Iteration stops when the bound on the remaining
     L1 error, derived from the change over the last ``rounds_per_check``
-    rounds, falls below ``tol / N``.
+    rounds, falls below ``min(tol / N, 1e-10)`` (floored at 1e-15).
     """
     spark = nodes.sparkSession
     arcs = both_directions(edges)
@@ -122,7 +122,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         ranks = _checkpointed(ranks)
         delta = (ranks.join(previous.withColumnRenamed("rank", "old"), "user_id")
                  .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]) or 0.0
-        if delta * shrink / (1.0 - shrink) < tol / n:
+        # Remaining L1 error bound: relative accuracy `tol` for ranks above 1/N,
+        # at most 1e-10 absolute, and no finer than double precision can resolve.
+        if delta * shrink / (1.0 - shrink) < max(min(tol / n, 1e-10), 1e-15):
             break
     return (nodes.join(ranks, "user_id", "left")
             .select("user_id", F.coalesce("rank", F.lit(iso)).alias("rank")))

@@ -58,7 +58,7 @@ def stream_daily_business_counts(spark: SparkSession, tables_dir: str) -> DataFr
     run = _run_folder(spark, "daily_business_counts")
     st.run_daily_business_counts(st.review_stream(spark, _file_glob(tables_dir, "reviews")),
                                  f"{run}/table", f"{run}/checkpoint")
-    return st.read_daily_business_counts(spark, f"{run}/table")
+    return st.read_daily_business_counts(spark, f"{run}/table", f"{run}/checkpoint")
 
 
 def stream_late_review_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -151,25 +151,34 @@ def read_category_stats(spark: SparkSession, table: str) -> DataFrame:
 
 def run_daily_business_counts(reviews: DataFrame, table: str, checkpoint: str,
                               lateness: str = "48 hours") -> None:
-    """Reviews per business per UTC day written, with a watermark on ``created_at``.
+    """Reviews per business per UTC day written, in event time with a watermark.
 
     Windows are kept in state until the watermark (the largest ``created_at``
-    seen minus ``lateness``) passes their end; rows older than the watermark
-    are dropped. Every batch emits the windows it changed (update mode), so the
-    still-open last days are reported too; a window's count only grows.
+    seen minus ``lateness``) passes their end, then emitted once, in append mode,
+    to the exactly-once file sink; rows older than the watermark are dropped.
     """
     counts = (reviews.withWatermark("created_at", lateness)
               .groupBy("business_id", F.window("created_at", "1 day").alias("w"))
               .agg(F.count(F.lit(1)).alias("review_count")))
     frame = counts.select("business_id", F.col("w.start").alias("window_start"), "review_count")
-    _run_batches(frame, table, checkpoint, "update")
+    _run_files(frame, table, checkpoint)
 
 
-def read_daily_business_counts(spark: SparkSession, table: str) -> DataFrame:
-    """``business_id, day, review_count``: the final count of every emitted window."""
-    rows = spark.read.parquet(table)
-    return (rows.groupBy("business_id", utc_date("window_start").alias("day"))
-            .agg(F.max("review_count").alias("review_count")))
+def read_daily_business_counts(spark: SparkSession, table: str, checkpoint: str) -> DataFrame:
+    """``business_id, day, review_count``: closed windows plus the ones still open.
+
+    Closed windows come from the output table. Windows the watermark has not
+    passed yet (the last two days of the stream) are read from the query's
+    checkpointed state with Spark's state data source, so every day with an
+    on-time review is reported while each window is still emitted only once.
+    """
+    closed = spark.read.parquet(table).select(
+        "business_id", utc_date("window_start").alias("day"), "review_count")
+    state = spark.read.format("statestore").load(checkpoint)
+    still_open = state.select(F.col("key.business_id").alias("business_id"),
+                              utc_date(F.col("key.window.start")).alias("day"),
+                              F.col("value.count").alias("review_count"))
+    return closed.unionByName(still_open)
 
 
 # --- late review alerts --------------------------------------------------------

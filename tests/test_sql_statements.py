@@ -25,8 +25,10 @@ SHARED = {
     "stream_late_review_alerts": "late_reviews",
     "stream_landing_ingest": "ingest_review_lines",
     "stream_dedupe_review_rows": "distinct_review_rows",
+    # One micro-batch carries the whole table, so no row is late.
+    "stream_daily_business_counts": "daily_business_counts",
 }
-CASES = sorted({p.stem for p in SQL_DIR.glob("*.sql")} - {"distinct_review_rows"} | set(SHARED))
+CASES = sorted({p.stem for p in SQL_DIR.glob("*.sql")} - set(SHARED.values()) | set(SHARED))
 
 
 def _norm(v):

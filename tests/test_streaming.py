@@ -87,8 +87,9 @@ def test_daily_counts_bounds(spark, chunks, workdir):
     for upto in (1, 2, 3, 4):
         _deliver(parts, src, upto)
         st.run_daily_business_counts(_stream(spark, src), str(workdir / "daily"), str(workdir / "ck"))
-    got = {(r.business_id, r.day): r.review_count
-           for r in st.read_daily_business_counts(spark, str(workdir / "daily")).collect()}
+    rows = st.read_daily_business_counts(spark, str(workdir / "daily"), str(workdir / "ck")).collect()
+    got = {(r.business_id, r.day): r.review_count for r in rows}
+    assert len(got) == len(rows)
     every = {(r.business_id, r.day): r["count"] for r in
              reviews.groupBy("business_id", utc_date("created_at").alias("day")).count().collect()}
     assert set(got) <= set(every)

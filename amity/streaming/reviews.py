@@ -12,6 +12,8 @@ survive restarts without losing or repeating rows:
   batch is replayed, so a replay is idempotent. Readers resolve the keyed table
   with one aggregate over all batch folders (``read_*`` functions below): the
   latest version per key, or the count from the latest batch that updated it.
+  ``write_snapshot`` folds the batches so far into a new folder; readers given
+  that snapshot read only the batches written after it.
 
 ``run_*`` functions start a query with ``trigger(availableNow=True)``, wait
 until every available input row is processed and return; calling them again
@@ -97,9 +99,44 @@ def run_current_reviews(reviews: DataFrame, table: str, checkpoint: str) -> None
                  transform=_latest_versions)
 
 
-def read_current_reviews(spark: SparkSession, table: str) -> DataFrame:
+def keyed_rows(spark: SparkSession, table: str, snapshot: str | None = None) -> DataFrame:
+    """All rows of a per-batch keyed table, starting from a snapshot when one is given.
+
+    A snapshot (see ``write_snapshot``) holds the resolved rows through some
+    batch; only the batch folders written after it are read besides it.
+    """
+    rows = spark.read.parquet(table)
+    if snapshot is None:
+        return rows.drop("batch_id")
+    base = spark.read.parquet(snapshot)
+    through = base.select(F.max("through_batch")).first()[0]
+    return base.drop("through_batch").unionByName(
+        rows.where(F.col("batch_id") > through).drop("batch_id"))
+
+
+def write_snapshot(spark: SparkSession, table: str, snapshot: str, resolve,
+                   previous: str | None = None) -> int:
+    """Fold a per-batch keyed table into a new snapshot folder; returns the last batch folded.
+
+    ``resolve`` is the table's reader logic (for example ``latest_versions``).
+    Later reads start from the snapshot and the batches after it, so reading
+    cost stops growing with the age of the stream. Nothing is deleted.
+    """
+    rows = keyed_rows(spark, table, previous)
+    last = spark.read.parquet(table).select(F.max("batch_id")).first()[0]
+    (resolve(rows).withColumn("through_batch", F.lit(last))
+     .write.mode("errorifexists").parquet(snapshot))
+    return last
+
+
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """One row per review id: the version with the greatest ``loaded_at``."""
+    return _latest_versions(rows.select(*REVIEW_COLUMNS))
+
+
+def read_current_reviews(spark: SparkSession, table: str, snapshot: str | None = None) -> DataFrame:
     """The maintained table: one row per review id, its greatest ``loaded_at`` version."""
-    return _latest_versions(spark.read.parquet(table).select(*REVIEW_COLUMNS))
+    return latest_versions(keyed_rows(spark, table, snapshot))
 
 
 # --- running review shares ----------------------------------------------------
@@ -110,10 +147,14 @@ def run_review_counts(reviews: DataFrame, table: str, checkpoint: str) -> None:
     _run_batches(counts, table, checkpoint, "update")
 
 
-def read_review_shares(spark: SparkSession, table: str) -> DataFrame:
+def latest_counts(rows: DataFrame) -> DataFrame:
+    """One row per reviewer id: its latest (largest) running count."""
+    return rows.groupBy("user_id").agg(F.max("review_count").alias("review_count"))
+
+
+def read_review_shares(spark: SparkSession, table: str, snapshot: str | None = None) -> DataFrame:
     """Latest running count per reviewer id and its percentage of all rows."""
-    rows = spark.read.parquet(table)
-    counts = rows.groupBy("user_id").agg(F.max("review_count").alias("review_count"))
+    counts = latest_counts(keyed_rows(spark, table, snapshot))
     total = counts.select(F.sum("review_count")).scalar()
     return counts.select("user_id", "review_count",
                          ((F.col("review_count") / total) * 100).alias("contribution_pct"))
@@ -136,9 +177,14 @@ def run_category_pairs(reviews: DataFrame, businesses: DataFrame, table: str,
     _run_batches(triples, table, checkpoint, "append")
 
 
-def read_category_stats(spark: SparkSession, table: str) -> DataFrame:
+def distinct_triples(rows: DataFrame) -> DataFrame:
+    """The distinct (category, reviewer, stars) triples."""
+    return rows.select("category", "user_id", "stars").distinct()
+
+
+def read_category_stats(spark: SparkSession, table: str, snapshot: str | None = None) -> DataFrame:
     """Per category: distinct (reviewer, stars) pairs, distinct reviewers, lowest stars."""
-    triples = spark.read.parquet(table).select("category", "user_id", "stars").distinct()
+    triples = distinct_triples(keyed_rows(spark, table, snapshot))
     per_user = triples.groupBy("category", "user_id").agg(
         F.count(F.lit(1)).alias("ratings"), F.min("stars").alias("lowest"))
     return per_user.groupBy("category").agg(

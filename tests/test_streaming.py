@@ -111,3 +111,21 @@ def test_landing_ingest_stream(spark, data_root, workdir):
     parsed = landing.parse_review_lines(landing_lines)
     assert _rows(spark.read.parquet(str(workdir / "valid"))) == _rows(parsed.valid)
     assert _rows(spark.read.parquet(str(workdir / "bad"))) == _rows(parsed.quarantine)
+
+
+def test_snapshots_fold_batches(spark, chunks, workdir):
+    reviews, parts = chunks
+    src, table, ckpt = workdir / "src", str(workdir / "table"), str(workdir / "ckpt")
+    _deliver(parts, src, 2)
+    st.run_current_reviews(_stream(spark, src), table, ckpt)
+    first = st.write_snapshot(spark, table, str(workdir / "snap1"), st.latest_versions)
+    _deliver(parts, src, 3)
+    st.run_current_reviews(_stream(spark, src), table, ckpt)
+    second = st.write_snapshot(spark, table, str(workdir / "snap2"), st.latest_versions,
+                               previous=str(workdir / "snap1"))
+    _deliver(parts, src, 4)
+    st.run_current_reviews(_stream(spark, src), table, ckpt)
+    assert second > first
+    got = _rows(st.read_current_reviews(spark, table, str(workdir / "snap2")))
+    assert got == _rows(vs.current_reviews(reviews))
+    assert got == _rows(st.read_current_reviews(spark, table))

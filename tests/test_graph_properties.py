@@ -54,3 +54,25 @@ def test_undirected_counts_and_triangles(spark, rows):
     assert got == expected
     triangles = sum(r.triangles for r in g.triangle_counts(edges).collect())
     assert triangles == sum(expected.values())
+
+
+edge_sets = st.sets(st.tuples(st.integers(1, 12), st.integers(1, 12)).filter(lambda e: e[0] != e[1]),
+                    min_size=1, max_size=30)
+
+
+@settings(max_examples=4, deadline=None)
+@given(edge_sets)
+def test_clean_symmetric_lists_agree_in_both_modes(spark, edges):
+    # Made-up clean lists: every friendship listed by both sides, once, with no dirt.
+    adj = defaultdict(set)
+    for a, b in edges:
+        adj[a].add(b)
+        adj[b].add(a)
+    rows = [(u, [str(v) for v in sorted(vs)]) for u, vs in adj.items()]
+    df = spark.createDataFrame(rows, "user_id long, friends array<string>")
+    literal = {(r.user_a, r.user_b): r.mutual_count for r in fr.literal_mutual_counts(df).collect()}
+    undirected = {(r.user_a, r.user_b): r.mutual_count
+                  for r in g.symmetric_mutual_counts(g.friendship_edges(df)).collect()}
+    assert literal == undirected
+    below = fr.pairs_below_median(fr.literal_mutual_counts(df)).count()
+    assert below <= len(literal) / 2

@@ -144,3 +144,25 @@ def test_no_reviews_gives_empty_results_and_header_only_reports(spark, tables):
     assert rv.category_reviewer_stats(b, empty).count() == 0
     report = reports.category_report(rv.category_reviewer_stats(b, empty)).collect()
     assert [x.line_no for x in report] == [1]
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_root):
+    from amity.sources.tables import Tables
+    t = Tables(spark, str(data_root / "sf0.001"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for partitions in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            results.append((sorted(tuple(r) for r in rv.category_reviewer_stats(t.businesses, t.reviews).collect()),
+                            sorted(tuple(r) for r in rv.place_user_ratings(t.businesses, t.reviews, t.reviewers).collect())))
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_shares_sum_to_one_hundred(spark, data_root):
+    from amity.sources.tables import Tables
+    t = Tables(spark, str(data_root / "sf0.01"))
+    total = sum(r.contribution_pct for r in rv.review_shares(t.reviews).collect())
+    assert abs(total - 100.0) < 1e-9

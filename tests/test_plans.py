@@ -44,3 +44,16 @@ def test_scans_read_only_needed_columns(spark, sf001):
                                   "top_rated_with_min_reviews", "top_mutual_pairs"])
 def test_top_k_uses_take_ordered(spark, sf001, name):
     assert "TakeOrderedAndProject" in plan_text(find_job(name)(spark, sf001))
+
+
+def test_rated_filter_reaches_the_review_scan(spark, sf001):
+    text = plan_text(find_job("user_mean_ratings")(spark, sf001))
+    assert "PushedFilters: [IsNotNull(stars)]" in text
+    assert "ReadSchema: struct<user_id:string,stars:double>" in text
+
+
+def test_category_join_is_salted(spark, sf001):
+    import re
+    text = plan_text(find_job("category_reviewer_stats")(spark, sf001))
+    assert re.search(r"Left keys \[2\]: \[business_id#\d+, _salt#\d+\]", text)
+    assert "pmod(xxhash64(business_id" in text

@@ -8,12 +8,13 @@ lines is itself a copy; it stays whole, for near-duplicate detection to decide.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from amity.llm.tables import checkpointed, is_small
 from amity.llm.textblocks import Block, blocks, scramble
@@ -98,18 +99,20 @@ def _drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def drop_boilerplate(documents: DataFrame, host: str = "source", ratio: float = RATIO,
-                     min_pages: int = MIN_PAGES) -> DataFrame:
-    """``doc_id, text, n_dropped`` for every row of ``documents``, its boilerplate lines removed.
+                     min_pages: int = MIN_PAGES, keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, the columns ``keep``, ``text, n_dropped`` for every row, its boilerplate lines removed.
 
     ``host`` names the column that tells a page's site. See ``boilerplate_lines`` for the rule. A text that
     would lose more than ``MAX_DROPPED`` of its bytes stays whole. Lines without a
     word always stay. Texts without a host stay whole and count for no site; a null
     text becomes empty. Repeated rows count as pages of their own. Other columns are ignored.
     """
-    pages = documents.select("doc_id", F.col(host).cast("string").alias("host"), "text")
+    pages = documents.select("doc_id", *(F.col(c).alias(f"kept_{c}") for c in keep),
+                             F.col(host).cast("string").alias("host"), "text")
     lines = checkpointed(boilerplate_lines(pages, ratio, min_pages))
     per_host = lines.groupBy("host").agg(F.collect_list("line").alias("boilerplate"))
     listed = (pages.join(F.broadcast(per_host), "host", "left") if is_small(lines)
               else salted_join(pages, per_host, "host", "left"))
-    return (listed.select("doc_id", "text", "boilerplate")
-            .mapInArrow(_drop_lines, "doc_id long, text string, n_dropped long"))
+    listed = listed.drop("host").select("doc_id", *(f"kept_{c}" for c in keep), "text", "boilerplate")
+    schema = T.StructType([*listed.schema.fields[:-1], T.StructField("n_dropped", T.LongType())])
+    return listed.mapInArrow(_drop_lines, schema).withColumnsRenamed({f"kept_{c}": c for c in keep})

@@ -1,7 +1,8 @@
 """Command line: ``python -m amity JOB --tables DIR [--output PATH] [--param NAME=VALUE ...]``.
 
-Delivery jobs (text exports, tables, stored updates) write to ``--output``;
-every other job name runs the query and prints up to ``--show`` rows.
+Delivery jobs (text exports, tables, stored updates) write to ``--output`` in their own
+format, and every other job writes its rows there as Parquet. Without ``--output`` a job
+prints up to ``--show`` rows.
 ``load_delivery_files`` reads the four delivered text files from the ``--tables``
 folder and writes the stored tables to ``--output``.
 """
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+from collections.abc import Callable
 
 from amity.plans import find_job, outputs
 from amity.session import build_session
@@ -39,13 +41,19 @@ DELIVERY_JOBS = {
     "load_delivery_files": outputs.load_delivery_files,
 }
 
-def _coerce(value: str):
-    for cast in (int, float):
-        try:
-            return cast(value)
-        except ValueError:
-            pass
-    return value
+def _parameters(job: Callable, given: list[str], taken: int) -> dict[str, object]:
+    """NAME=VALUE pairs as arguments of ``job``, each of the type of the parameter's default.
+
+    The first ``taken`` parameters are the session and the paths. An unknown name is an error.
+    """
+    known = dict(list(inspect.signature(job).parameters.items())[taken:])
+    values = {}
+    for name, _, value in (pair.partition("=") for pair in given):
+        if name not in known:
+            raise SystemExit(f"unknown parameter: {name} (known: {', '.join(known) or 'none'})")
+        default = known[name].default
+        values[name] = type(default)(value) if type(default) in (int, float) else value
+    return values
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -57,12 +65,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     parser.add_argument("--show", type=int, default=20, help="rows to print for query jobs")
     args = parser.parse_args(argv)
-    params = {k: _coerce(v) for k, v in (p.split("=", 1) for p in args.param)}
     spark = build_session(args.master, app_name=f"amity-{args.job}")
     if args.output and args.job in DELIVERY_JOBS:
         fn = DELIVERY_JOBS[args.job]
-        accepted = inspect.signature(fn).parameters
-        result = fn(spark, args.tables, args.output, **{k: v for k, v in params.items() if k in accepted})
+        result = fn(spark, args.tables, args.output, **_parameters(fn, args.param, taken=3))
         if result is not None:
             result.show(args.show, truncate=False)
         return
@@ -70,7 +76,11 @@ def main(argv: list[str] | None = None) -> None:
         fn = find_job(args.job)
     except KeyError:
         raise SystemExit(f"unknown job: {args.job}") from None
-    fn(spark, args.tables, **params).show(args.show, truncate=False)
+    result = fn(spark, args.tables, **_parameters(fn, args.param, taken=2))
+    if args.output:
+        result.write.mode("errorifexists").parquet(args.output)
+    else:
+        result.show(args.show, truncate=False)
 
 
 if __name__ == "__main__":

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amity.operators.friendships import token_id
+from amity.session import checkpointed
 
 PAIR = ["user_a", "user_b"]
 
@@ -102,9 +103,10 @@ def one_sided_friendships(friend_lists: DataFrame) -> DataFrame:
 def oriented_edges(edges: DataFrame) -> DataFrame:
     """Each edge once, from the lower to the higher ``(degree, id)`` end, with out-degrees.
 
-    Returns ``src, dst, src_out, dst_out``.
+    Returns ``src, dst, src_out, dst_out``. The degrees are stored before the joins, so that
+    adaptive execution can split a hub's edges.
     """
-    deg = degrees(edges)
+    deg = checkpointed(degrees(edges))
     d_a = deg.select(F.col("user_id").alias("user_a"), F.col("degree").alias("deg_a"))
     d_b = deg.select(F.col("user_id").alias("user_b"), F.col("degree").alias("deg_b"))
     e = edges.join(d_a, "user_a").join(d_b, "user_b")
@@ -112,7 +114,7 @@ def oriented_edges(edges: DataFrame) -> DataFrame:
         (F.col("deg_a") == F.col("deg_b")) & (F.col("user_a") < F.col("user_b")))
     oriented = e.select(F.when(a_low, F.col("user_a")).otherwise(F.col("user_b")).alias("src"),
                         F.when(a_low, F.col("user_b")).otherwise(F.col("user_a")).alias("dst"))
-    out = oriented.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
+    out = checkpointed(oriented.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")))
     return (oriented
             .join(out.select(F.col("src"), F.col("out_degree").alias("src_out")), "src")
             .join(out.select(F.col("src").alias("dst"), F.col("out_degree").alias("dst_out")),
@@ -122,8 +124,10 @@ def oriented_edges(edges: DataFrame) -> DataFrame:
 
 def triangles(edges: DataFrame) -> DataFrame:
     """Every triangle once, as ``x, y, z`` (the corners in orientation order)."""
-    oriented = oriented_edges(edges)
-    arcs = oriented.select("src", "dst")
+    # An edge with an end that has no out-neighbour closes no triangle.
+    all_edges = oriented_edges(edges)
+    oriented = all_edges.where("dst_out > 0")
+    arcs = all_edges.select("src", "dst")
     # For u -> v, the apex w is an out-neighbour of both; scan the shorter out-list.
     probe = oriented.select(
         F.col("src").alias("x"), F.col("dst").alias("y"),

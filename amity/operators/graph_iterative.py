@@ -13,16 +13,13 @@ Inputs: ``nodes`` (``user_id``) and ``edges`` (``user_a < user_b``) as built by
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from amity.operators.graph import both_directions
-from amity.session import checkpoint_dir
-
-
-def _checkpointed(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from amity.session import checkpointed as _checkpointed
 
 
 # ---------------------------------------------------------------------------
@@ -64,15 +61,11 @@ def _is_star_forest(arcs: DataFrame) -> bool:
     return bad.isEmpty()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``user_id, component_id, component_size``; the component id is its smallest id."""
-    arcs = _checkpointed(both_directions(edges).distinct())
-    for _ in range(max_rounds):
+    arcs = _checkpointed(both_directions(edges).where("src <> dst").distinct())
+    while not _is_star_forest(arcs):
         arcs = _checkpointed(_small_star(_large_star(arcs)))
-        if _is_star_forest(arcs):
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     center = arcs.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("component_id"))
     labelled = (nodes.join(center.withColumnRenamed("src", "user_id"), "user_id", "left")
                 .select("user_id", F.coalesce("component_id", "user_id").alias("component_id")))
@@ -85,7 +78,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
 # ---------------------------------------------------------------------------
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
-             rounds_per_check: int = 10, max_rounds: int = 1000) -> DataFrame:
+             rounds_per_check: int = 10) -> DataFrame:
     """``user_id, rank``: the PageRank vector (ranks sum to 1) of the undirected graph.
 
     Isolated ids spread their rank uniformly (the usual dangling-node rule).
@@ -108,8 +101,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     iso = 1.0 / n
     base = (1.0 - damping) / n
     shrink = damping ** rounds_per_check
-    done = 0
-    while done < max_rounds:
+    while True:
         previous = ranks
         for _ in range(rounds_per_check):
             spread = (linked.join(ranks.withColumnRenamed("user_id", "src"), "src")
@@ -118,7 +110,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             ranks = spread.select("user_id", (base + damping * (F.col("inflow") + n0 * iso / n))
                                   .alias("rank"))
             iso = base + damping * n0 * iso / n
-        done += rounds_per_check
         ranks = _checkpointed(ranks)
         delta = (ranks.join(previous.withColumnRenamed("rank", "old"), "user_id")
                  .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]) or 0.0
@@ -134,23 +125,33 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
 # Label propagation communities (Raghavan, Albert & Kumara 2007), synchronous.
 # ---------------------------------------------------------------------------
 
-def label_propagation(nodes: DataFrame, edges: DataFrame, rounds: int = 10) -> DataFrame:
-    """``user_id, community_id, community_size`` after ``rounds`` synchronous updates.
+def label_propagation(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``user_id, community_id, community_size`` once no label changes any more.
 
     Each id takes the label most frequent among its friends (ties: the smaller
     label), counted with a grouped count per (id, label) so hubs are never
-    gathered. Isolated ids keep their own id. Labels are reproducible.
+    gathered. Friends that update at the same time can swap labels for ever, so a
+    changing half of the ids (by hash) updates in each round, and a label only gives
+    way to one with more votes or, at equal votes, a smaller one. The loop ends when no
+    id of either half would change. Isolated ids keep their own id.
     """
     arcs = _checkpointed(both_directions(edges))
     labels = _checkpointed(nodes.select("user_id", F.col("user_id").alias("label")))
-    for i in range(rounds):
+    turn, settled = 0, False
+    while not settled:
         votes = (arcs.join(labels.withColumnRenamed("user_id", "src"), "src")
-                 .groupBy("dst", "label").agg(F.count(F.lit(1)).alias("votes")))
-        best = votes.groupBy(F.col("dst").alias("user_id")).agg(
+                 .groupBy(F.col("dst").alias("user_id"), "label").agg(F.count(F.lit(1)).alias("votes")))
+        best = votes.groupBy("user_id").agg(
             F.max(F.struct(F.col("votes"), (-F.col("label")).alias("neg"))).alias("b"))
-        updated = (labels.join(best, "user_id", "left")
-                   .select("user_id", F.coalesce(-F.col("b.neg"), F.col("label")).alias("label")))
-        labels = _checkpointed(updated) if i % 3 == 2 or i == rounds - 1 else updated
+        own = F.coalesce("votes", F.lit(0))
+        better = (F.col("b.votes") > own) | ((F.col("b.votes") == own) & (-F.col("b.neg") < F.col("label")))
+        wishes = _checkpointed(
+            labels.join(best, "user_id", "left").join(votes, ["user_id", "label"], "left")
+            .select("user_id", "label", F.when(better, -F.col("b.neg")).alias("new")))
+        settled = wishes.where("new IS NOT NULL").isEmpty()
+        updates = F.pmod(F.xxhash64("user_id", F.lit(turn)), F.lit(2)) == 0
+        labels = wishes.select("user_id", F.coalesce(F.when(updates, F.col("new")), "label").alias("label"))
+        turn += 1
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
     return labels.join(sizes, "label").select(
         "user_id", F.col("label").alias("community_id"), "community_size")
@@ -160,22 +161,22 @@ def label_propagation(nodes: DataFrame, edges: DataFrame, rounds: int = 10) -> D
 # Breadth-first hops from one id.
 # ---------------------------------------------------------------------------
 
-def hops_from(nodes: DataFrame, edges: DataFrame, source: int, max_rounds: int = 10_000) -> DataFrame:
-    """``user_id, hops``: shortest friendship distance from ``source`` to every reachable id."""
-    spark = nodes.sparkSession
+def hops_from(nodes: DataFrame, edges: DataFrame, source: int) -> DataFrame:
+    """``user_id, hops``: shortest friendship distance from ``source`` to every reachable id.
+
+    Each round stores only the ids it reaches. In an undirected graph their friends
+    are one hop nearer, as far, or one hop further, so two rounds back is all a round must exclude.
+    """
     arcs = _checkpointed(both_directions(edges))
-    start = nodes.where(F.col("user_id") == source).select("user_id", F.lit(0).alias("hops"))
-    visited = _checkpointed(start)
-    frontier = visited
-    for depth in range(1, max_rounds + 1):
-        reached = (arcs.join(frontier.select(F.col("user_id").alias("src")), "src")
-                   .select(F.col("dst").alias("user_id")).distinct()
-                   .join(visited, "user_id", "left_anti"))
-        frontier = _checkpointed(reached.select("user_id", F.lit(depth).alias("hops")))
-        if frontier.isEmpty():
-            break
-        visited = _checkpointed(visited.unionByName(frontier))
-    return visited if visited is not None else spark.createDataFrame([], "user_id long, hops int")
+    start = nodes.where(F.col("user_id") == source).select("user_id", F.lit(0).alias("hops")).distinct()
+    rounds = [_checkpointed(start)]
+    while not rounds[-1].isEmpty():
+        reached = (arcs.join(rounds[-1].select(F.col("user_id").alias("src")), "src")
+                   .select(F.col("dst").alias("user_id")).distinct())
+        for known in rounds[-2:]:
+            reached = reached.join(known, "user_id", "left_anti")
+        rounds.append(_checkpointed(reached.select("user_id", F.lit(len(rounds)).alias("hops"))))
+    return reduce(DataFrame.unionByName, rounds)
 
 
 # ---------------------------------------------------------------------------
@@ -183,7 +184,7 @@ def hops_from(nodes: DataFrame, edges: DataFrame, source: int, max_rounds: int =
 # (Montresor, De Pellegrini & Miorandi, "Distributed k-Core Decomposition", 2013).
 # ---------------------------------------------------------------------------
 
-def core_numbers(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def core_numbers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``user_id, core_number`` for every id (0 for ids without friends).
 
     Starting from the degrees, every id repeatedly lowers its value to the
@@ -194,7 +195,7 @@ def core_numbers(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -
     arcs = _checkpointed(both_directions(edges))
     core = _checkpointed(arcs.groupBy(F.col("src").alias("user_id"))
                          .agg(F.count(F.lit(1)).alias("core")))
-    for _ in range(max_rounds):
+    while True:
         hist = (arcs.join(core.withColumnRenamed("user_id", "src"), "src")
                 .groupBy(F.col("dst").alias("user_id"), "core")
                 .agg(F.count(F.lit(1)).alias("c")))

@@ -97,11 +97,11 @@ def place_user_ratings(businesses: DataFrame, reviews: DataFrame, reviewers: Dat
     """
     weight = (businesses_in_place(businesses, place).groupBy("business_id")
               .agg(F.count(F.lit(1)).alias("w")))
-    per_pair = rated(reviews).groupBy("business_id", "user_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("stars").alias("s"))
-    weighted = salted_join(per_pair, weight, "business_id", hot=hot_businesses(reviews))
+    # The place keeps few reviews, so they are joined to it before anything is grouped.
+    weighted = salted_join(rated(reviews).select("business_id", "user_id", "stars"), weight,
+                           "business_id", hot=hot_businesses(reviews))
     means = weighted.groupBy("user_id").agg(
-        (F.sum(F.col("s") * F.col("w")) / F.sum(F.col("n") * F.col("w"))).alias("avg_rating"))
+        (F.sum(F.col("stars") * F.col("w")) / F.sum("w")).alias("avg_rating"))
     return means.join(reviewers.select("user_id", "name"), "user_id").select(
         "user_id", "name", "avg_rating")
 

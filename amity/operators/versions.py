@@ -21,7 +21,8 @@ LATE_AFTER_HOURS = 24.0
 
 def current_reviews(reviews: DataFrame) -> DataFrame:
     """One row per ``review_id``: the row with the greatest ``loaded_at``."""
-    latest = reviews.groupBy("review_id").agg(
+    # Partitioned first, the rows are sorted once instead of before and after the shuffle.
+    latest = reviews.repartition("review_id").groupBy("review_id").agg(
         F.max(F.struct("loaded_at", "user_id", "business_id", "stars", "created_at")).alias("v"))
     return latest.select("review_id", "v.user_id", "v.business_id", "v.stars",
                          "v.created_at", "v.loaded_at")

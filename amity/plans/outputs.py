@@ -7,6 +7,8 @@ results as DataFrames without writing.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -190,7 +192,7 @@ def load_delivery_files(spark: SparkSession, text_dir: str, output: str) -> Data
     """Parse the four delivered text files into the stored tables under ``output``.
 
     Writes ``businesses``, ``reviews``, ``reviewers`` and ``friend_lists`` (the
-    valid rows, with text files carrying no load times) plus ``landing_lines`` and a
+    valid rows) plus ``landing_lines`` and a
     ``quarantine`` of every rejected line with its reason, so every job can run
     on ``output`` afterwards. Returns the per-file counts of valid and rejected lines.
     """
@@ -204,9 +206,12 @@ def load_delivery_files(spark: SparkSession, text_dir: str, output: str) -> Data
     businesses = landing.parse_business_lines(landed)
     reviewers = landing.parse_reviewer_lines(landed)
     adjacency = landing.parse_adjacency_lines(landed)
-    no_time = F.lit(None).cast("timestamp")
+    # The files carry no times: lines count as written and loaded now, a microsecond apart in line
+    # order, so that the last line of a review is its current version.
+    now = int(time.time() * 1_000_000)
+    moment = F.timestamp_micros(F.lit(now) + F.col("line_no"))
     reviews.valid.select("review_id", "user_id", "business_id", "stars",
-                         no_time.alias("created_at"), no_time.alias("loaded_at")) \
+                         moment.alias("created_at"), moment.alias("loaded_at")) \
         .write.mode("errorifexists").parquet(table_path(output, "reviews"))
     businesses.valid.select("business_id", "full_address", "categories_raw") \
         .write.mode("errorifexists").parquet(table_path(output, "businesses"))

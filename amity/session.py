@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime partition sizing and
 # skew-join splitting), UTC as the session zone so rendered timestamps are stable,
@@ -50,3 +50,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path.rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in ``spark.checkpoint.dir``.
+
+    Besides cutting the lineage, this puts a shuffle directly under a later join on the
+    result, which is what adaptive execution needs to split a skewed key.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

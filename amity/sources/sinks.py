@@ -18,14 +18,12 @@ def write_single_text_file(lines: DataFrame, path: str, order_by: Sequence[Colum
                            column: str = "line") -> None:
     """Write ``column`` of ``lines`` as one text file under ``path``; fail if it exists.
 
-    With ``order_by`` the file follows that order: the sort is range-partitioned
-    across the cluster and the single writer reads the sorted partitions in
-    sequence. Without it, rows are gathered by a shuffle into the writer, so the
-    stages that computed them keep their parallelism.
+    Rows are gathered by a shuffle, so the stages that computed them keep their
+    parallelism. With ``order_by`` the one writer sorts them, on disk if they are many.
     """
     out = lines.select(F.col(column).alias("value"), *[c for c in order_by])
     if order_by:
-        out = out.orderBy(*order_by).select("value").coalesce(1)
+        out = out.repartition(1).sortWithinPartitions(*order_by).select("value")
     else:
         out = out.select("value").repartition(1)
     out.write.mode("errorifexists").text(path)

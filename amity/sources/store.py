@@ -2,20 +2,20 @@
 
 A table lives under one root folder:
 
-    <root>/data/version=<n>/      the rows of version n (Parquet)
-    <root>/commits/version=<n>/   a one-row record written after the data
-
-A version becomes visible only when its commit record exists, and the record
-is written after the data job has finished, so readers always see one whole
-version, old or new, never a mix. Two writers racing for the same version
-number collide on the data folder (written in ``errorifexists`` mode) and the
-loser fails without touching the winner's rows. Old versions stay readable
-for as long as they are kept.
+    <root>/data/<attempt>/          the rows that one attempt wrote (Parquet)
+    <root>/commits/version=<n>.json a record that names the attempt holding version n
+
+A version becomes visible only with its record, which is written after the data job has
+finished and moved into place in one step that fails if the record exists. So readers
+always see one whole version, of two writers racing for a number one wins, and what a crashed
+attempt leaves behind is never read and blocks nobody. Old versions stay readable for as long as they are kept.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,30 +31,46 @@ class VersionedTable:
 
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.json(f"{self.root}/commits")
+            return self.spark.read.schema("version long, attempt string, committed_at string").json(
+                f"{self.root}/commits")
         except AnalysisException:
             return None
 
     def current_version(self) -> int | None:
         """Number of the latest committed version, or None for a table never written."""
         commits = self._commits()
-        if commits is None or "committed_version" not in commits.columns:
-            return None
-        return commits.select(F.max("committed_version")).first()[0]
+        return None if commits is None else commits.select(F.max("version")).first()[0]
 
     def read(self, version: int | None = None) -> DataFrame | None:
         """Rows of ``version`` (default: the latest), or None when nothing is committed."""
         version = self.current_version() if version is None else version
         if version is None:
             return None
-        return self.spark.read.parquet(f"{self.root}/data/version={version}")
+        attempt = self._commits().where(F.col("version") == version).first()["attempt"]
+        return self.spark.read.parquet(f"{self.root}/data/{attempt}")
 
     def commit(self, rows: DataFrame) -> int:
-        """Write ``rows`` as the next version and publish it; returns its number."""
+        """Write ``rows`` as the next version and publish it; returns its number.
+
+        Fails without effect if another writer has published that version meanwhile.
+        """
         version = (self.current_version() or 0) + 1
-        rows.write.mode("errorifexists").parquet(f"{self.root}/data/version={version}")
-        record = self.spark.createDataFrame(
-            [(version, dt.datetime.now(dt.timezone.utc).isoformat())],
-            "committed_version long, committed_at string")
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/version={version}")
+        attempt = uuid4().hex
+        rows.write.mode("errorifexists").parquet(f"{self.root}/data/{attempt}")
+        self._publish(version, attempt)
         return version
+
+    def _publish(self, version: int, attempt: str) -> None:
+        record = json.dumps({"version": version, "attempt": attempt,
+                             "committed_at": dt.datetime.now(dt.timezone.utc).isoformat()})
+        jvm, gateway = self.spark._jvm, self.spark.sparkContext._gateway
+        hadoop = jvm.org.apache.hadoop.fs
+        # Readers skip names that start with an underscore.
+        draft = hadoop.Path(f"{self.root}/commits/_{attempt}")
+        files = draft.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        out = files.create(draft, False)
+        out.write(bytearray(record.encode()))
+        out.close()
+        context = hadoop.FileContext.getFileContext(files.getUri(), self.spark._jsc.hadoopConfiguration())
+        no_overwrite = gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        context.rename(draft, hadoop.Path(f"{self.root}/commits/version={version}.json"), no_overwrite)

@@ -30,19 +30,16 @@ def read_delivery_files(spark: SparkSession, folder: str,
     Line numbers follow the order of the lines in each file: the text scan
     reads each file's byte ranges in order, so ``monotonically_increasing_id``
     increases along the file, and a distributed numbering turns it into
-    consecutive numbers from 1. Files that are missing are skipped.
+    consecutive numbers from 1. A file that is missing is an error that names it;
+    pass ``names`` for a delivery of fewer files.
     """
-    from pyspark.errors import AnalysisException
     from pyspark.sql import functions as F
 
     from amity.sources.sinks import number_rows
 
     parts = []
     for name in names:
-        try:
-            lines = spark.read.text(f"{folder.rstrip('/')}/{name}")
-        except AnalysisException:
-            continue
+        lines = spark.read.text(f"{folder.rstrip('/')}/{name}")
         ordered = lines.select(F.monotonically_increasing_id().alias("_pos"), "value")
         numbered = number_rows(ordered, ["_pos"], start=1)
         parts.append(numbered.select(F.lit(name).alias("file_name"), "line_no", "value"))

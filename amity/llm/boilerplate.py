@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from amity.llm.tables import checkpointed, is_small
+from amity.llm.tables import is_small
 from amity.llm.textblocks import Block, blocks, scramble
 from amity.operators.skew import salted_join
+from amity.session import checkpointed
 
 RATIO = 0.05
 MIN_PAGES = 5

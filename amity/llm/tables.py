@@ -1,11 +1,10 @@
-"""Readers for the corpus tables, and lineage cuts in the cluster's shared folder."""
+"""Readers for the corpus tables, and the choice of a join for their small sides."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.session import checkpoint_dir
 from amity.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -16,12 +15,6 @@ def corpus_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in ``spark.checkpoint.dir``, where any executor can reread it."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 BROADCAST_ROWS = 250_000
 
 

@@ -17,8 +17,8 @@ from amity.llm.decontamination import contamination
 from amity.llm.jobs import encoding_digests
 from amity.llm.near_duplicates import near_duplicates
 from amity.llm.quality_rules import quality_rules
-from amity.llm.tables import DOCUMENT_COLUMNS, checkpointed, corpus_table, is_small
-from amity.session import checkpoint_dir
+from amity.llm.tables import DOCUMENT_COLUMNS, corpus_table, is_small
+from amity.session import checkpoint_dir, checkpointed
 
 
 def _without(documents: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -74,14 +74,14 @@ def ngram_counts(documents: DataFrame, trusted_ids: DataFrame) -> np.ndarray:
 
 
 def log_ratios(counts: np.ndarray) -> np.ndarray:
-    """log P(bucket | trusted) - log P(bucket | corpus), each with one added count per bucket.
+    """log P(bucket | trusted) - log P(bucket | corpus).
 
-    All zero if there is no trusted text to compare with.
+    The trusted count is held against the count to expect in as much corpus text, with one added to both, so
+    a small trusted sample or a rare n-gram says little. All zero if there is no trusted text.
     """
-    if not counts[1].any():
-        return np.zeros(BUCKETS)
-    smoothed = np.log(counts + 1.0) - np.log(counts.sum(axis=1, keepdims=True) + BUCKETS)
-    return smoothed[1] - smoothed[0]
+    corpus, trusted = counts
+    expected = corpus * (trusted.sum() / max(corpus.sum(), 1))
+    return np.log(trusted + 1.0) - np.log(expected + 1.0)
 
 
 def quality_rules(documents: DataFrame, trusted_ids: DataFrame, threshold: float = THRESHOLD

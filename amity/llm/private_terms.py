@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from amity.llm.tables import checkpointed, is_small
+from amity.llm.tables import is_small
+from amity.session import checkpointed
 
 DISCLOSURE = 0.9
 """Share of an entity's information that a term may give away before it is generalised."""
@@ -88,21 +89,29 @@ def revealing_terms(documents: DataFrame, threshold: float = DISCLOSURE, support
     near = checkpointed(spans.select(
         "doc_id", F.col("s.value").alias("entity"),
         F.array_distinct(F.regexp_extract_all(F.lower(around), F.lit(TERM), F.lit(0))).alias("terms")))
+    total = documents.count()
+    information = F.log(F.lit(float(total)) / F.col("with_entity"))
+
+    def disclosure(with_term: str) -> Column:
+        pmi = F.log(F.col("together") * float(total) / (F.col("with_entity") * F.col(with_term)))
+        return F.least(F.lit(1.0), pmi / information)
+
     entities = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
+    stands = near.select("doc_id", "entity", F.explode("terms").alias("term"))
+    # A term is in at least as many documents as have it near any entity. That bounds its
+    # disclosure from above and rules out common words before all texts are counted.
+    near_any = stands.groupBy("term").agg(F.count_distinct("doc_id").alias("near_any"))
     joint = checkpointed(
-        near.select("doc_id", "entity", F.explode("terms").alias("term")).distinct()
-        .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= support)
-        .join(entities.where(F.col("with_entity") >= support), "entity"))
+        stands.distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"))
+        .where(F.col("together") >= support)
+        .join(entities.where((F.col("with_entity") >= support) & (F.col("with_entity") < total)), "entity")
+        .join(near_any, "term").where(disclosure("near_any") > threshold).drop("near_any"))
     terms = joint.select("term").distinct()
     words = documents.select(F.explode(F.array_distinct(
         F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
     with_term = (words.join(F.broadcast(terms) if is_small(joint) else terms, "term", "left_semi")
                  .groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
-    total = documents.count()
-    information = F.log(F.lit(float(total)) / F.col("with_entity"))
-    pmi = F.log(F.col("together") * float(total) / (F.col("with_entity") * F.col("with_term")))
-    return (joint.join(with_term, "term").where(information > 0)
-            .select("entity", "term", F.least(F.lit(1.0), pmi / information).alias("disclosure"))
+    return (joint.join(with_term, "term").select("entity", "term", disclosure("with_term").alias("disclosure"))
             .where(F.col("disclosure") > threshold))
 
 

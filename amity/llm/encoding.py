@@ -28,11 +28,11 @@ from amity.llm.textblocks import SPACES, Block, blocks
 if TYPE_CHECKING:
     from tokenizers import Tokenizer
 
-ENCODING_BLOCK = 4 << 20
+ENCODING_BLOCK = 1 << 20
 ROLL = 32
 CHUNK_BYTES = 512
 """Mean distance of the content-defined cuts."""
-KEPT_IDS = 8_000_000
+KEPT_IDS = 2_000_000
 """Ids that a worker keeps for pieces, and as many for chunks, before it starts afresh."""
 
 

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from amity.session import checkpointed
+
 
 def write_single_text_file(lines: DataFrame, path: str, order_by: Sequence[Column | str] = (),
                            column: str = "line") -> None:
@@ -36,12 +38,12 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], start: int = 1,
     A distributed ``zipWithIndex``: the rows are range-sorted, each partition
     counts its rows, a running sum over the (tiny, one row per partition) count
     table gives each partition's offset, and every row adds its position inside
-    the partition. No step moves all rows into one partition.
+    the partition. No step moves all rows into one partition. The sorted rows are
+    stored first, so a lost executor can't give them other places.
     """
-    ordered = (df.orderBy(*order_by)
-               .withColumn("_part", F.spark_partition_id())
-               .withColumn("_mono", F.monotonically_increasing_id())
-               .persist())
+    ordered = checkpointed(df.orderBy(*order_by)
+                           .withColumn("_part", F.spark_partition_id())
+                           .withColumn("_mono", F.monotonically_increasing_id()))
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"),
                                          F.min("_mono").alias("_first"))
     offsets = sizes.select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,8 +98,27 @@ def test_predicted_ratings_beat_the_mean(spark, t, workdir):
     rmse = math.sqrt(sum((r.predicted_stars - r.actual_stars) ** 2 for r in rows) / len(rows))
     base = math.sqrt(sum((mean - r.actual_stars) ** 2 for r in rows) / len(rows))
     assert rmse <= 1.02 * base
-    assert (workdir / "model" / "als").exists()
     assert len({r.review_id for r in rows}) == len(rows)
+    later = ml.rating_rows(current).where(F.col("created_at") >= F.lit(ml.TRAIN_CUTOFF).cast("timestamp"))
+    loaded = ml.RatingModel.load(spark, str(workdir / "model"))
+    again = {r.review_id: r.predicted_stars for r in loaded.predict(later).collect()}
+    assert again == pytest.approx({r.review_id: r.predicted_stars for r in rows})
+
+
+def test_rating_model_keeps_its_factors(spark, workdir):
+    ratings = spark.createDataFrame(
+        [(f"u{u}", f"b{b}", 5.0 if (u + b) % 2 else 1.0) for u in range(6) for b in range(6) if (u, b) != (0, 1)],
+        "user_id string, business_id string, stars double")
+    ids = ml.dense_ids(ratings, "user_id", "u"), ml.dense_ids(ratings, "business_id", "i")
+    # Stars alternate like a chessboard, which one factor describes; a second would fit noise.
+    model = replace(ml.RatingModel.of_offsets(ratings, *ids, reg=1.0).with_factors(ratings, 1, 0.01, 1), weight=1.0)
+    model.save(str(workdir / "factors"))
+    asked = spark.createDataFrame([("u0", "b1"), ("u0", "b2"), ("u0", "unknown"), (None, "b1")],
+                                  "user_id string, business_id string")
+    got = {r.business_id: r.predicted_stars
+           for r in ml.RatingModel.load(spark, str(workdir / "factors")).predict(asked).collect()}
+    assert got == {r.business_id: r.predicted_stars for r in model.predict(asked).collect()}
+    assert set(got) == {"b1", "b2"} and got["b1"] > 4 and got["b2"] < 2
 
 
 def test_recommendations_skip_reviewed(spark, t):

@@ -87,11 +87,10 @@ def write_ingest(spark: SparkSession, tables_dir: str, output: str, kind: str) -
     parsed.quarantine.write.mode("errorifexists").parquet(f"{output}/quarantine")
 
 
-def write_current_reviews(spark: SparkSession, tables_dir: str, output: str,
-                          buckets: int = 64) -> None:
-    """Write the current review versions as a table bucketed and sorted by ``review_id``."""
+def write_current_reviews(spark: SparkSession, tables_dir: str, output: str) -> None:
+    """Write the current review versions as a table whose files are sorted by ``review_id``."""
     current = vs.current_reviews(Tables(spark, tables_dir).reviews)
-    (current.repartition(buckets, "review_id").sortWithinPartitions("review_id")
+    (current.repartition("review_id").sortWithinPartitions("review_id")
      .write.mode("errorifexists").parquet(output))
 
 
@@ -106,14 +105,16 @@ def export_reviews_by_month(current: DataFrame, output: str) -> DataFrame:
 
     Only the months present in ``current`` are replaced (dynamic partition
     overwrite), so a rerun with the same rows leaves the table as it was and
-    other months keep their files.
+    other months keep their files. Rows are first rebalanced by month, so that a month has
+    few files and a large one is still written by several tasks.
     """
     spark = current.sparkSession
     rows = current.withColumn("created_month", utc_month("created_at"))
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        rows.write.mode("overwrite").partitionBy("created_month").parquet(output)
+        (rows.hint("rebalance", F.col("created_month"))
+         .write.mode("overwrite").partitionBy("created_month").parquet(output))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     written = spark.read.parquet(output)

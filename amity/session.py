@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime partition sizing and
 # skew-join splitting), UTC as the session zone so rendered timestamps are stable,
-# and ANSI mode so a malformed number fails loudly instead of becoming NULL.
+# ANSI mode so a malformed number fails loudly instead of becoming NULL, and stream
+# state in RocksDB, which isn't bounded by the executors' heap.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

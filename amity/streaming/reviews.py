@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from amity.functions.timeparts import hours_between, utc_date
 from amity.operators.reviews import business_categories
 from amity.operators.versions import LATE_AFTER_HOURS
+from amity.session import checkpointed
 from amity.sources import landing
 from amity.sources.tables import LANDING_LINES_SCHEMA, REVIEWS_SCHEMA
 
@@ -166,10 +167,10 @@ def run_category_pairs(reviews: DataFrame, businesses: DataFrame, table: str,
                        checkpoint: str) -> None:
     """Distinct (category, reviewer, stars) triples, deduplicated in checkpointed state.
 
-    The business table is static and read once; each review joins its
+    The categories are computed once, when the stream starts; each review joins its
     business's categories as it arrives.
     """
-    cats = business_categories(businesses)
+    cats = checkpointed(business_categories(businesses))
     triples = (reviews.where(F.col("stars").isNotNull())
                .join(cats, "business_id")
                .select("category", "user_id", "stars")

@@ -38,6 +38,7 @@ DELIVERY_JOBS = {
     "upsert_businesses": outputs.apply_business_delivery,
     "upsert_reviewers": outputs.apply_reviewer_delivery,
     "mutual_counts_after_delivery": outputs.apply_adjacency_delivery,
+    "reports_after_delivery": outputs.deliver_and_report,
     "load_delivery_files": outputs.load_delivery_files,
 }
 

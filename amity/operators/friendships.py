@@ -173,7 +173,11 @@ def friend_list_anomalies(friend_lists: DataFrame) -> DataFrame:
                      | (F.col("self_listings") > 0))
 
 
+def pair_line() -> Column:
+    """A pair count as ``a,b<TAB>count``."""
+    return F.format_string("%d,%d\t%d", "user_a", "user_b", "mutual_count")
+
+
 def pair_lines(pair_counts: DataFrame) -> DataFrame:
     """Render pair counts as ``a,b<TAB>count`` lines."""
-    return pair_counts.select(F.format_string("%d,%d\t%d", "user_a", "user_b", "mutual_count")
-                              .alias("line"))
+    return pair_counts.select(pair_line().alias("line"))

@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from amity.operators.graph import both_directions
+from amity.operators.graph import both_directions, triangles
 from amity.session import checkpointed as _checkpointed
 
 
@@ -211,3 +211,34 @@ def core_numbers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             break
     return (nodes.join(core, "user_id", "left")
             .select("user_id", F.coalesce("core", F.lit(0)).cast("long").alias("core_number")))
+
+
+# ---------------------------------------------------------------------------
+# Close-knit groups: the k-truss
+# (Cohen, "Trusses: Cohesive Subgraphs for Social Network Analysis", 2008).
+# ---------------------------------------------------------------------------
+
+def close_friend_groups(edges: DataFrame, min_mutual: int = 2) -> DataFrame:
+    """``user_id, group_id, group_size, close_friends`` of the groups whose friendships back each other.
+
+    Kept are the most friendships such that each has ``min_mutual`` (at least 1) common friends over kept
+    friendships. Triangles are listed once; each round drops those with a friendship in too few of them,
+    until none has. A group is named by its smallest id; ids without a kept friendship give no row.
+    """
+    whole = _checkpointed(triangles(edges).select(F.array_sort(F.array("x", "y", "z")).alias("t")))
+    while True:
+        sides = whole.select("t", F.explode(F.array(
+            *[F.struct(F.col("t")[i].alias("user_a"), F.col("t")[j].alias("user_b"))
+              for i, j in ((0, 1), (0, 2), (1, 2))])).alias("e")).select("t", "e.*")
+        support = _checkpointed(sides.groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("n")))
+        weak = support.where(F.col("n") < min_mutual).select("user_a", "user_b")
+        if weak.isEmpty():
+            break
+        broken = sides.join(weak, ["user_a", "user_b"], "left_semi").select("t").distinct()
+        whole = _checkpointed(whole.join(broken, "t", "left_anti"))
+    kept = support.select("user_a", "user_b")
+    friends = both_directions(kept).groupBy(F.col("src").alias("user_id")).agg(
+        F.count(F.lit(1)).alias("close_friends"))
+    return connected_components(friends.select("user_id"), kept).join(friends, "user_id").select(
+        "user_id", F.col("component_id").alias("group_id"), F.col("component_size").alias("group_size"),
+        "close_friends")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from amity.operators import activity as ac
 from amity.operators import approx as ap
+from amity.operators import history as hs
 from amity.operators import learning as ml
 from amity.operators.versions import current_reviews
 from amity.session import checkpoint_dir
@@ -157,3 +158,40 @@ def similar_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Business pairs whose reviewer sets overlap (at least 2 shared, Jaccard at least 0.1)."""
     from amity.operators.neighbors import similar_businesses as similar
     return similar(_current(Tables(spark, tables_dir)))
+
+
+def similar_businesses_top_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For each business, the ``k`` others whose reviewers overlap most with its own."""
+    from amity.operators.neighbors import similar_businesses_top_k as similar
+    return similar(_current(Tables(spark, tables_dir)), k)
+
+
+def reviewer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of first review: how many reviewers still write in each later month."""
+    return hs.reviewer_retention(_current(Tables(spark, tables_dir)))
+
+
+def review_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a business drew far more reviews than usual, with their stars and the earlier ones."""
+    return hs.review_bursts(_current(Tables(spark, tables_dir)))
+
+
+def ratings_as_reported(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly ratings per business as known at month end, beside today's."""
+    return hs.ratings_as_reported(Tables(spark, tables_dir).reviews)
+
+
+def reviewer_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of reviewers who keep giving the same businesses the same stars within a week."""
+    from amity.operators.rings import reviewer_rings as rings
+    return rings(_current(Tables(spark, tables_dir)))
+
+
+def returning_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each reviewer is to write again within 90 days of the cutoff, and whether it did.
+
+    The fitted model is stored under the session's checkpoint folder.
+    """
+    import uuid
+    model_path = f"{checkpoint_dir(spark)}/models/returning_reviewers-{uuid.uuid4().hex}"
+    return ml.returning_reviewers(_current(Tables(spark, tables_dir)), model_path)

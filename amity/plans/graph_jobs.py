@@ -141,3 +141,9 @@ def friend_link_prediction(spark: SparkSession, tables_dir: str, k: int = 10) ->
     """Each id's top shared-friend candidates scored by a model trained on held-out friendships."""
     from amity.operators.learning import friend_link_prediction as predict
     return predict(g.friendship_edges(_lists(spark, tables_dir)), k)
+
+
+def close_friend_groups(spark: SparkSession, tables_dir: str, min_mutual: int = 2) -> DataFrame:
+    """Groups of friends in which every friendship has ``min_mutual`` common friends of the group."""
+    from amity.operators.graph_iterative import close_friend_groups as close
+    return close(g.friendship_edges(_lists(spark, tables_dir)), min_mutual)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from amity.operators import graph as g
 from amity.operators import versions as vs
+from amity.session import checkpoint_dir
 from amity.sources import landing
+from amity.sources.delimited import read_delimited_files
 from amity.sources.tables import Tables
 
 
@@ -68,3 +72,23 @@ def mutual_counts_after_delivery(spark: SparkSession, tables_dir: str) -> DataFr
     lines = landing.parse_adjacency_lines(t.landing_lines).valid
     lists = updated_friend_lists(t.friend_lists, lines)
     return g.symmetric_mutual_counts(g.friendship_edges(lists))
+
+
+def read_delimited_with_header(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type, records and nulls of every column of the delivered ``::``-separated files.
+
+    The typed tables are stored in a new folder under the session's checkpoint folder.
+    """
+    output = f"{checkpoint_dir(spark)}/exports/delimited-{uuid4().hex}"
+    return read_delimited_files(Tables(spark, tables_dir).landing_lines, output)
+
+
+def reports_after_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All six reports, printed anew after a delivery has updated the stored tables.
+
+    Tables and report files go to a new folder under the session's checkpoint folder;
+    ``amity.plans.outputs.deliver_and_report`` writes to chosen locations.
+    """
+    from amity.plans.outputs import deliver_and_report
+    folder = f"{checkpoint_dir(spark)}/exports/delivery-{uuid4().hex}"
+    return deliver_and_report(spark, tables_dir, f"{folder}/reports", store=f"{folder}/tables")

@@ -8,6 +8,7 @@ results as DataFrames without writing.
 from __future__ import annotations
 
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ from amity.operators import reports
 from amity.operators import reviews as rv
 from amity.operators import versions as vs
 from amity.plans.ingest_jobs import updated_friend_lists
+from amity.session import checkpointed
 from amity.sources import landing
-from amity.sources.sinks import write_single_text_file
+from amity.sources.sinks import number_rows, write_single_text_file
 from amity.sources.store import VersionedTable
 from amity.sources.tables import Tables
 
@@ -227,3 +229,38 @@ def load_delivery_files(spark: SparkSession, text_dir: str, output: str) -> Data
     return (landed.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
             .join(bad.groupBy("file_name").agg(F.count(F.lit(1)).alias("rejected")), "file_name", "left")
             .select("file_name", "lines", F.coalesce("rejected", F.lit(0)).alias("rejected")))
+
+
+def deliver_and_report(spark: SparkSession, tables_dir: str, output: str, store: str | None = None) -> DataFrame:
+    """Apply the delivery to all four stored tables and write the six reports from them.
+
+    Each table in ``store`` (default: ``<output>/tables``) gains one whole version, with its quarantined
+    lines beside it, and a repeated delivery changes nothing. Each report becomes one text file,
+    ``<output>/<report>``, which must not exist. Returns their lines as ``report, line_no, line``.
+    """
+    store = store or f"{output}/tables"
+    for name, apply in (("reviews", apply_review_delivery), ("businesses", apply_business_delivery),
+                        ("reviewers", apply_reviewer_delivery), ("friend_lists", apply_adjacency_delivery)):
+        apply(spark, tables_dir, f"{store}/{name}")
+    reviews, businesses, reviewers, friend_lists = (
+        VersionedTable(spark, f"{store}/{name}").read()
+        for name in ("reviews", "businesses", "reviewers", "friend_lists"))
+    counts = checkpointed(fr.literal_mutual_counts(friend_lists))
+
+    def pair_report(pairs: DataFrame) -> DataFrame:
+        numbered = number_rows(pairs, ["user_a", "user_b"])
+        return numbered.select("line_no", fr.pair_line().alias("line"))
+
+    lines = {
+        "place_ratings": reports.place_ratings_report(rv.place_user_ratings(businesses, reviews, reviewers)),
+        "top_businesses": reports.top_businesses_report(rv.top_businesses_by_rating(businesses, reviews)),
+        "top_contributors": reports.top_contributors_report(rv.top_review_contributors(reviews, reviewers)),
+        "categories": reports.category_report(rv.category_reviewer_stats(businesses, reviews)),
+        "mutual_friends": pair_report(counts),
+        "below_median": pair_report(fr.pairs_below_median(counts)),
+    }
+    stored = [checkpointed(report.select(F.lit(name).alias("report"), "line_no", "line"))
+              for name, report in lines.items()]
+    for name, report in zip(lines, stored):
+        _write_report(report, f"{output}/{name}")
+    return reduce(DataFrame.unionByName, stored)

@@ -5,21 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the text files under ``path`` (column ``value``)."""
-    return spark.read.text(path)
-
-
-def read_delimited(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Comma-separated files with a header row, column types inferred from the data.
-
-    The quick way to look at a delimited export that carries its own header.
-    Inference scans the files once more, so production jobs declare schemas.
-    """
-    return (spark.read.option("header", True).option("inferSchema", True)
-            .option("sep", sep).csv(path))
-
-
 DELIVERY_FILES = ("review.csv", "business.csv", "user.csv", "mutual.txt")
 
 

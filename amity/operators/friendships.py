@@ -16,8 +16,9 @@ pair is resolved by probing: the tokens of the pair's smallest row are looked
 up in the other rows through an equi-join on ``(row, token)``, a key that is
 unique per row. Work per pair is the size of its smallest row, the classic
 bound of degree-ordered triangle counting. A hub's row can still be probed for
-one popular token by every pair it forms (at most its own length); adaptive
-execution splits such a partition of the semi join.
+one popular token by every pair it forms (at most its own length). The probed
+tokens go into that semi join straight from a shuffle, not from an aggregate, which
+lets adaptive execution split such a partition.
 """
 
 from __future__ import annotations
@@ -67,8 +68,9 @@ def literal_mutual_counts(friend_lists: DataFrame) -> DataFrame:
     row_id = ["owner", "row_hash"]
 
     # (row, token) with each token once per row: the membership table for probes.
-    row_tokens = (rows.select(*row_id, F.explode(F.array_distinct("friends")).alias("token"))
-                  .distinct())
+    # Copies of a row repeat its tokens; a semi join doesn't mind.
+    listed = rows.select(*row_id, F.explode(F.array_distinct("friends")).alias("token"))
+    row_tokens = listed.distinct()
     # Rows contributing to each pair, each row once per pair. The row's distinct
     # token count is computed before the explode: an expression placed beside a
     # generator is evaluated once per generated row, which for a hub's list
@@ -102,7 +104,7 @@ def literal_mutual_counts(friend_lists: DataFrame) -> DataFrame:
               .select(*PAIR, F.col("owner").alias("o_owner"), F.col("row_hash").alias("o_hash")))
     hits = (candidates.select(*PAIR, "n_rows", "token")
             .join(others, PAIR)
-            .join(row_tokens.withColumnRenamed("owner", "o_owner")
+            .join(listed.withColumnRenamed("owner", "o_owner")
                   .withColumnRenamed("row_hash", "o_hash"),
                   ["o_owner", "o_hash", "token"], "left_semi"))
     common = (hits.groupBy(*PAIR, "token").agg(F.count(F.lit(1)).alias("n_hits"),

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from amity.operators.graph import both_directions, triangles
+from amity.operators.skew import BUCKETS, hot_keys
 from amity.session import checkpointed as _checkpointed
 
 
@@ -26,6 +27,8 @@ from amity.session import checkpointed as _checkpointed
 # Connected components: alternating large-star / small-star
 # (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014).
 # Rounds are O(log^2 n); per-node work is a min aggregate, so hubs need no lists.
+# Each round gathers arcs at the centres of components. What is joined to them is stored
+# first, which lets adaptive execution split a centre that holds a large share of the arcs.
 # ---------------------------------------------------------------------------
 
 def _undirected(pairs: DataFrame) -> DataFrame:
@@ -36,7 +39,7 @@ def _undirected(pairs: DataFrame) -> DataFrame:
 
 
 def _large_star(arcs: DataFrame) -> DataFrame:
-    m = arcs.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
+    m = _checkpointed(arcs.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m")))
     pairs = (arcs.where(F.col("dst") > F.col("src")).join(m, "src")
              .select(F.col("dst").alias("x"), F.col("m").alias("y")))
     return _undirected(pairs)
@@ -44,7 +47,7 @@ def _large_star(arcs: DataFrame) -> DataFrame:
 
 def _small_star(arcs: DataFrame) -> DataFrame:
     lower = arcs.where(F.col("dst") < F.col("src"))
-    m = lower.groupBy("src").agg(F.min("dst").alias("m"))
+    m = _checkpointed(lower.groupBy("src").agg(F.min("dst").alias("m")))
     to_min = lower.join(m, "src").select(F.col("dst").alias("x"), F.col("m").alias("y"))
     self_to_min = m.select(F.col("src").alias("x"), F.col("m").alias("y"))
     return _undirected(to_min.unionByName(self_to_min))
@@ -52,7 +55,7 @@ def _small_star(arcs: DataFrame) -> DataFrame:
 
 def _is_star_forest(arcs: DataFrame) -> bool:
     """True when every edge joins a node with no smaller neighbour to a leaf."""
-    stats = arcs.groupBy("src").agg(F.count(F.lit(1)).alias("deg"), F.min("dst").alias("lo"))
+    stats = _checkpointed(arcs.groupBy("src").agg(F.count(F.lit(1)).alias("deg"), F.min("dst").alias("lo")))
     lo = stats.select(F.col("src").alias("a"), F.col("lo").alias("a_lo"))
     deg = stats.select(F.col("src").alias("b"), F.col("deg").alias("b_deg"))
     bad = (arcs.where(F.col("src") < F.col("dst"))
@@ -69,7 +72,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     center = arcs.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("component_id"))
     labelled = (nodes.join(center.withColumnRenamed("src", "user_id"), "user_id", "left")
                 .select("user_id", F.coalesce("component_id", "user_id").alias("component_id")))
-    sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    sizes = _checkpointed(labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size")))
     return labelled.join(sizes, "component_id").select("user_id", "component_id", "component_size")
 
 
@@ -84,19 +87,26 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     Isolated ids spread their rank uniformly (the usual dangling-node rule).
     They all share one value, so that part of the update is a scalar
     recurrence evaluated on the driver, and each round is a single join and
-    aggregation over the arcs. Iteration stops when the bound on the remaining
+    aggregation over the arcs, with the hubs' arcs spread over several tasks. Iteration stops when the bound on the remaining
     L1 error, derived from the change over the last ``rounds_per_check``
     rounds, falls below ``min(tol / N, 1e-10)`` (floored at 1e-15).
     """
     spark = nodes.sparkSession
     arcs = both_directions(edges)
-    deg = arcs.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    deg = _checkpointed(arcs.groupBy("src").agg(F.count(F.lit(1)).alias("deg")))
+    hubs = F.broadcast(_checkpointed(hot_keys(arcs, ["src"]).withColumnsRenamed({"src": "user_id"}))
+                       .withColumn("salts", F.sequence(F.lit(0), F.lit(BUCKETS - 1))))
+    unsalted = F.array(F.lit(0))
     counts = nodes.join(deg.withColumnRenamed("src", "user_id"), "user_id", "left").agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("deg").isNull(), 1)).alias("n0")).first()
     n, n0 = counts["n"], counts["n0"]
     if n == 0:
         return spark.createDataFrame([], "user_id long, rank double")
-    linked = _checkpointed(arcs.join(deg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")))
+    # A hub's arcs carry one of several salts, and its rank is repeated for each of them.
+    linked = _checkpointed(
+        arcs.join(deg, "src").withColumnRenamed("src", "user_id").join(hubs, "user_id", "left")
+        .select(F.col("user_id").alias("src"), "dst", (1.0 / F.col("deg")).alias("w"),
+                F.when(F.col("salts").isNull(), 0).otherwise(F.pmod(F.hash("dst"), F.lit(BUCKETS))).alias("salt")))
     ranks = _checkpointed(deg.select(F.col("src").alias("user_id"), F.lit(1.0 / n).alias("rank")))
     iso = 1.0 / n
     base = (1.0 - damping) / n
@@ -104,7 +114,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     while True:
         previous = ranks
         for _ in range(rounds_per_check):
-            spread = (linked.join(ranks.withColumnRenamed("user_id", "src"), "src")
+            salted = ranks.join(hubs, "user_id", "left").select(
+                F.col("user_id").alias("src"), "rank", F.explode(F.coalesce("salts", unsalted)).alias("salt"))
+            spread = (linked.join(salted, ["src", "salt"])
                       .groupBy(F.col("dst").alias("user_id"))
                       .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow")))
             ranks = spread.select("user_id", (base + damping * (F.col("inflow") + n0 * iso / n))
@@ -152,7 +164,7 @@ def label_propagation(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         updates = F.pmod(F.xxhash64("user_id", F.lit(turn)), F.lit(2)) == 0
         labels = wishes.select("user_id", F.coalesce(F.when(updates, F.col("new")), "label").alias("label"))
         turn += 1
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
+    sizes = _checkpointed(labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size")))
     return labels.join(sizes, "label").select(
         "user_id", F.col("label").alias("community_id"), "community_size")
 

@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from amity.operators.friendships import literal_mutual_counts
 from amity.plans import find_job
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
@@ -57,3 +58,28 @@ def test_category_join_is_salted(spark, sf001):
     text = plan_text(find_job("category_reviewer_stats")(spark, sf001))
     assert re.search(r"Left keys \[2\]: \[business_id#\d+, _salt#\d+\]", text)
     assert "pmod(xxhash64(business_id" in text
+
+
+def test_probes_of_a_hub_are_split(spark):
+    # Made-up graph: one hub and many members who list each other and the hub.
+    n = 4000
+    rows = [(0, [str(i) for i in range(1, n)])] + [(i, ["0", str(i % (n - 1) + 1)]) for i in range(1, n)]
+    lists = spark.createDataFrame(rows, "user_id long, friends array<string>").repartition(8)
+    lowered = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+               "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+               "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+               "spark.sql.adaptive.coalescePartitions.enabled": "false",
+               "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+               "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in lowered}
+    for key, value in lowered.items():
+        spark.conf.set(key, value)
+    try:
+        counts = literal_mutual_counts(lists)
+        counts.collect()
+        plan = counts._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    semi = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert any("SortMergeJoin(skew=true)" in line for line in semi)

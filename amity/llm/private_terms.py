@@ -131,19 +131,20 @@ def _sanitised(text: Column, spans: Column) -> Column:
 def find_private_terms(documents: DataFrame, threshold: float = DISCLOSURE, support: int = SUPPORT) -> DataFrame:
     """``doc_id, spans, text`` for every row of ``documents``: what is private in it, and the text without it.
 
-    ``spans`` holds ``struct<start, rank, end, kind, value>`` by start and kind: the pattern matches, and in documents
-    with a protected entity the terms that reveal it, of kind ``term`` (generalised) or ``secret`` (removed).
+    ``spans`` holds ``struct<start, rank, end, kind, value>`` by start and kind: the pattern matches, and the terms that
+    reveal a protected entity of any document, of kind ``term`` (generalised) or ``secret`` (removed).
 
-    A null text is empty. Rows that repeat a doc_id count as one document for the statistics. Rows without a doc_id are
-    searched for patterns only. Other columns are ignored; an empty table gives an empty result.
+    A null text is empty. Rows that repeat a doc_id count as one document for the statistics. Other columns are ignored; an
+    empty table gives an empty result.
     """
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    revealing = checkpointed(revealing_terms(texts, threshold, support))
-    entities = texts.where("doc_id IS NOT NULL").select(
-        "doc_id", F.explode(pattern_spans(F.col("text"))).alias("s")).select("doc_id", F.col("s.value").alias("entity"))
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
+        "row", F.xxhash64("doc_id", "text"))
+    revealing = checkpointed(revealing_terms(texts, threshold, support).groupBy("term").agg(
+        F.max("disclosure").alias("disclosure")))
     per_document = checkpointed(
-        entities.distinct().join(revealing, "entity").groupBy("doc_id", "term")
-        .agg(F.max("disclosure").alias("disclosure")).groupBy("doc_id")
+        texts.select("row", F.explode(F.array_distinct(
+            F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
+        .join(F.broadcast(revealing) if is_small(revealing) else revealing, "term").groupBy("row")
         .agg(F.collect_set(F.when(F.col("disclosure") < REMOVAL, F.col("term"))).alias("general"),
              F.collect_set(F.when(F.col("disclosure") >= REMOVAL, F.col("term"))).alias("removed")))
     per_document = F.broadcast(per_document) if is_small(per_document) else per_document
@@ -152,7 +153,7 @@ def find_private_terms(documents: DataFrame, threshold: float = DISCLOSURE, supp
         pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(terms, "|"), F.lit(r")(?![\p{L}\p{N}])"))
         return F.when(F.size(terms) > 0, _spans(F.col("text"), pattern, kind))
 
-    found = texts.join(per_document, "doc_id", "left").withColumn("base", pattern_spans(F.col("text")))
+    found = texts.join(per_document, "row", "left").withColumn("base", pattern_spans(F.col("text")))
     base = F.col("base")
     extra = F.concat(F.coalesce(of_terms("general", "term"), F.slice(base, 1, 0)),
                      F.coalesce(of_terms("removed", "secret"), F.slice(base, 1, 0)))

@@ -118,3 +118,13 @@ def test_terms_that_reveal_an_entity_are_hidden(spark):
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got[3] == "filler3 of some text, write to [EMAIL] now,  said"
     assert got[207] == rows[107][1]
+
+
+def test_revealing_terms_are_hidden_where_the_entity_is_missing(spark):
+    # A made-up nickname: next to one address in 20 texts, and alone in another.
+    rows = [(k, f"text{k} says write to who@mail.example now, wildfox said") for k in range(20)]
+    rows += [(100, "here wildfox said some text")] + [(200 + k, f"some text of now {k}, said here") for k in range(300)]
+    got = {r.doc_id: r.text for r in find_private_terms(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[100] == "here [TERM] said some text"
+    assert got[207] == rows[28][1]

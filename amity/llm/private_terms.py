@@ -3,8 +3,12 @@
 Patterns find e-mail addresses, IP addresses, card and phone numbers. Hiding these is not enough if a nickname
 or account name next to an address always stands there. Information theory says how much a term t tells about a
 protected entity e: of the information -log p(e) that e holds, PMI(e; t) = log p(e, t) / (p(e) p(t)) is disclosed by t. Both
-probabilities are shares of documents, counted over the whole corpus. A term near an entity that discloses more than a
-threshold is generalised, and one that tells it for certain is removed.
+probabilities are shares of documents, counted over the whole corpus. A term that discloses more than a
+threshold is generalised wherever it stands, and one that tells the entity for certain is removed.
+
+Any rare word of a text seems to reveal the address in it. So the first document in which the two meet is left out of
+p(e | t): it only suggests the pair, and others must confirm it. Words that are part of the address itself need no
+such confirmation, which finds the names of people whose address stands in a single document.
 
 Everything here is DataFrame expressions. The patterns never step back (possessive quantifiers) and start at the
 first character of a run, so long runs of digits or letters cost linear time.
@@ -22,10 +26,8 @@ DISCLOSURE = 0.9
 """Share of an entity's information that a term may give away before it is generalised."""
 REMOVAL = 0.999
 """From this share on the term is removed."""
-SUPPORT = 5
-"""Documents in which entity and term must stand together before their association counts."""
-NEAR = 80
-"""Characters before and after an entity in which terms are looked for."""
+LOCAL_PART = 64
+"""Characters that an address has before its @ at most, by the mail standard."""
 
 KINDS = ["email", "ip", "card", "phone"]
 # A match starts at a run's first character, or right after the match before it (\G).
@@ -77,41 +79,62 @@ def pattern_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*map(of_kind, KINDS)))
 
 
-def revealing_terms(documents: DataFrame, threshold: float = DISCLOSURE, support: int = SUPPORT) -> DataFrame:
-    """``entity, term, disclosure``: terms near a protected entity that give away over ``threshold`` of it.
+def _names(address: Column) -> Column:
+    """What an address says of its owner's name: the words before the @, their beginnings and their ends."""
+    words = F.regexp_extract_all(F.lower(F.substring_index(address, "@", 1)), F.lit(TERM), F.lit(0))
+    return F.array_distinct(F.flatten(F.transform(words, lambda word: F.flatten(F.transform(
+        F.sequence(F.lit(3), F.least(F.length(word), F.lit(LOCAL_PART))),
+        lambda n: F.array(F.substr(word, F.lit(1), n), F.substr(word, -n, n)))))))
+
+
+def _terms(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
 
-    ``documents`` has ``doc_id, text``. Words count without case; joint occurrences count once a document.
+
+def revealing_terms(documents: DataFrame, threshold: float = DISCLOSURE) -> DataFrame:
+    """``term, disclosure``: terms that give away over ``threshold`` of a protected entity, with the most they give away.
+
+    ``documents`` has ``text``. Words count without case, and copies of a text count as one document.
     """
-    spans = documents.select("doc_id", "text", F.explode(pattern_spans(F.col("text"))).alias("s"))
-    around = F.concat(
-        F.substring("text", F.greatest(F.col("s.start") - NEAR + 1, F.lit(1)), F.least(F.col("s.start"), F.lit(NEAR))),
-        F.lit("\n"), F.substring("text", F.col("s.end") + 1, F.lit(NEAR)))
-    near = checkpointed(spans.select(
-        "doc_id", F.col("s.value").alias("entity"),
-        F.array_distinct(F.regexp_extract_all(F.lower(around), F.lit(TERM), F.lit(0))).alias("terms")))
-    total = documents.count()
-    information = F.log(F.lit(float(total)) / F.col("with_entity"))
+    texts = documents.select("text", F.xxhash64("text").alias("copy"))
+    total = texts.agg(F.count_distinct("copy")).first()[0]
+    near = checkpointed(
+        texts.withColumn("spans", pattern_spans(F.col("text"))).where(F.size("spans") > 0)
+        .select("copy", F.array_distinct(F.transform("spans", lambda s: F.struct(s["kind"], s["value"]))).alias("entities"),
+                _terms(F.col("text")).alias("terms")).dropDuplicates(["copy"]))
+    stands = near.select("copy", F.explode("terms").alias("term"))
+    held = near.select("copy", F.explode("entities").alias("entity"))
+    entities = (held.groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"),
+                                           F.bit_xor(F.xxhash64("copy")).alias("place"))
+                .where(F.col("with_entity") < total))
 
     def disclosure(with_term: str) -> Column:
-        pmi = F.log(F.col("together") * float(total) / (F.col("with_entity") * F.col(with_term)))
-        return F.least(F.lit(1.0), pmi / information)
-
-    entities = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
-    stands = near.select("doc_id", "entity", F.explode("terms").alias("term"))
-    # A term is in at least as many documents as have it near any entity. That bounds its
+        share = (F.col("together") - F.col("chance")) / (F.col(with_term) - F.col("chance"))
+        return 1 + F.log(share) / F.log(F.lit(float(total)) / F.col("with_entity"))
+
+    # Entities that stand in the same documents have the same counts, so they are counted once.
+    shared = entities.where("with_entity > 1")
+    places = (held.join(F.broadcast(shared) if is_small(shared) else shared, "entity")
+              .groupBy("copy").agg(F.collect_set(F.struct("with_entity", "place")).alias("places")))
+    met = (near.select("copy", "terms").join(places, "copy").select("terms", F.explode("places").alias("place"))
+           .select("place", F.explode("terms").alias("term"))
+           .groupBy("place", "term").agg(F.count(F.lit(1)).alias("together")).where("together > 1")
+           .select("term", "place.with_entity", "together", F.lit(1).alias("chance")))
+    named = (held.where("entity.kind = 'email'")
+             .select("copy", "entity", F.explode(_names(F.col("entity.value"))).alias("term"))
+             .join(stands, ["copy", "term"], "left_semi")
+             .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together")).join(entities, "entity")
+             .select("term", "with_entity", "together", F.lit(0).alias("chance")))
+    # A term is in at least as many documents as have it beside any entity. That bounds its
     # disclosure from above and rules out common words before all texts are counted.
-    near_any = stands.groupBy("term").agg(F.count_distinct("doc_id").alias("near_any"))
-    joint = checkpointed(
-        stands.distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"))
-        .where(F.col("together") >= support)
-        .join(entities.where((F.col("with_entity") >= support) & (F.col("with_entity") < total)), "entity")
-        .join(near_any, "term").where(disclosure("near_any") > threshold).drop("near_any"))
+    near_any = stands.groupBy("term").agg(F.count(F.lit(1)).alias("near_any"))
+    joint = checkpointed(met.union(named).distinct().join(near_any, "term")
+                         .where(disclosure("near_any") > threshold).drop("near_any"))
     terms = joint.select("term").distinct()
-    words = documents.select(F.explode(F.array_distinct(
-        F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    with_term = (words.join(F.broadcast(terms) if is_small(joint) else terms, "term", "left_semi")
+    with_term = (texts.select("copy", F.explode(_terms(F.col("text"))).alias("term"))
+                 .join(F.broadcast(terms) if is_small(joint) else terms, "term", "left_semi").distinct()
                  .groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
-    return (joint.join(with_term, "term").select("entity", "term", disclosure("with_term").alias("disclosure"))
+    return (joint.join(with_term, "term").groupBy("term").agg(F.max(disclosure("with_term")).alias("disclosure"))
             .where(F.col("disclosure") > threshold))
 
 
@@ -128,22 +151,20 @@ def _sanitised(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, walked).otherwise(text)
 
 
-def find_private_terms(documents: DataFrame, threshold: float = DISCLOSURE, support: int = SUPPORT) -> DataFrame:
+def find_private_terms(documents: DataFrame, threshold: float = DISCLOSURE) -> DataFrame:
     """``doc_id, spans, text`` for every row of ``documents``: what is private in it, and the text without it.
 
     ``spans`` holds ``struct<start, rank, end, kind, value>`` by start and kind: the pattern matches, and the terms that
     reveal a protected entity of any document, of kind ``term`` (generalised) or ``secret`` (removed).
 
-    A null text is empty. Rows that repeat a doc_id count as one document for the statistics. Other columns are ignored; an
+    A null text is empty. Copies of a text count as one document for the statistics. Other columns are ignored; an
     empty table gives an empty result.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "row", F.xxhash64("doc_id", "text"))
-    revealing = checkpointed(revealing_terms(texts, threshold, support).groupBy("term").agg(
-        F.max("disclosure").alias("disclosure")))
+    revealing = checkpointed(revealing_terms(texts, threshold))
     per_document = checkpointed(
-        texts.select("row", F.explode(F.array_distinct(
-            F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
+        texts.select("row", F.explode(_terms(F.col("text"))).alias("term"))
         .join(F.broadcast(revealing) if is_small(revealing) else revealing, "term").groupBy("row")
         .agg(F.collect_set(F.when(F.col("disclosure") < REMOVAL, F.col("term"))).alias("general"),
              F.collect_set(F.when(F.col("disclosure") >= REMOVAL, F.col("term"))).alias("removed")))

@@ -128,3 +128,16 @@ def test_revealing_terms_are_hidden_where_the_entity_is_missing(spark):
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got[100] == "here [TERM] said some text"
     assert got[207] == rows[28][1]
+
+
+def test_names_of_rare_addresses_are_hidden_at_any_distance(spark):
+    # Made-up people: one whose address stands in a single text, and one with a nickname in two.
+    filler = "some text of now said here " * 20
+    rows = [(1, f"Dear Quorvin, unusual {filler} janequorvin@mail.example"),
+            (2, f"Dear wildfox, first {filler} box77@mail.example"), (3, f"{filler} box77@mail.example is wildfox, second")]
+    rows += [(200 + k, f"some text of now {k}, said here") for k in range(300)]
+    got = {r.doc_id: r.text for r in find_private_terms(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1] == f"Dear , unusual {filler} [EMAIL]"
+    assert got[2] == f"Dear , first {filler} [EMAIL]"
+    assert got[3] == f"{filler} [EMAIL] is , second"

@@ -4,7 +4,8 @@ Templates are grouped by their size, and a text is covered with windows of twice
 overlap by half, so every occurrence lies whole in some window. A window is looked up by
 its MinHash values, each a band of its own. As many bands are used as it takes for a window with
 a notice to be missed with a chance of ``MISS`` at most. Retrieved windows
-are then held against the template's full set of shingles.
+are then held against the template's full set of shingles. Versions of a license differ in a word or two, so a
+template can also name the phrases that tell it apart; without them a place is no notice of it.
 """
 
 from __future__ import annotations
@@ -22,26 +23,45 @@ SHINGLE = 5
 CONTAINMENT = 0.8
 MISS = 1e-5
 
-# Notices by which works declare a license, each with the license's short identifier.
+_GNU = [("GPL-2.0", "program", "GNU General Public License", "2"),
+        ("GPL-3.0", "program", "GNU General Public License", "3"),
+        ("LGPL-2.1", "library", "GNU Lesser General Public License", "2.1"),
+        ("LGPL-3.0", "library", "GNU Lesser General Public License", "3"),
+        ("AGPL-3.0", "program", "GNU Affero General Public License", "3")]
+_CREATIVE_COMMONS = [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                     ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]
+
+# Notices by which works declare a license: its short identifier, the text, and phrases that have to be there.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the "
                    "License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
-                     "International License"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the "
-                "GNU General Public License as published by the Free Software Foundation, either version 3"),
+    *((f"CC-{short}-{version}", f"Licensed under CC {short} {version}", f"CC {short} {version}")
+      for short, _ in _CREATIVE_COMMONS for version in ("3.0", "4.0")),
+    *((f"CC-{short}-{version}", f"This work is licensed under a Creative Commons {name} {version} {scope} License",
+       f"Commons {name} {version}")
+      for short, name in _CREATIVE_COMMONS for version, scope in (("3.0", "Unported"), ("4.0", "International"))),
+    ("CC0-1.0", "Licensed under CC0 1.0"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to this work"),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0", "License v1.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0", "License 2.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License v. 2.0", "License v. 2.0"),
+    *((license, f"licensed under the {name}, version {version}", name, f"version {version}")
+      for license, _, name, version in _GNU),
+    *((license, f"This {work} is free software: you can redistribute it and/or modify it under the terms of the "
+                f"{name} as published by the Free Software Foundation, either version {version}",
+       name, f"version {version}") for license, work, name, version in _GNU),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+            "is hereby granted, provided that the above copyright notice and this permission notice appear in all "
+            "copies"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "v. 2.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
     ("proprietary", "All rights reserved"),
 ]
 
@@ -51,10 +71,16 @@ def _shingles(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
     return runs(block.spans(starts, ends, fold=True), size, firsts)
 
 
+def _has_phrase(words: np.ndarray, phrase: np.ndarray) -> bool:
+    if len(words) < len(phrase):
+        return False
+    return bool((np.lib.stride_tricks.sliding_window_view(words, len(phrase)) == phrase).all(axis=1).any())
+
+
 class TemplateIndex:
     """Templates by shingle length and size, with the MinHash values that retrieve them."""
 
-    def __init__(self, notices: Sequence[tuple[str, str]] = NOTICES, size: int = SHINGLE,
+    def __init__(self, notices: Sequence[tuple[str, ...]] = NOTICES, size: int = SHINGLE,
                  containment: float = CONTAINMENT) -> None:
         self.containment = containment
         # A full window is twice the group's size and holds at least `containment` of a template above half that size.
@@ -63,7 +89,9 @@ class TemplateIndex:
         rng = np.random.default_rng(8)
         self.factors = rng.integers(0, 2**31, bands, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
         self.groups: dict[int, dict[int, list[tuple[int, np.ndarray]]]] = defaultdict(lambda: defaultdict(list))
-        for number, (_, text) in enumerate(notices):
+        self.phrases: list[list[np.ndarray]] = []
+        for number, (_, text, *phrases) in enumerate(notices):
+            self.phrases.append([self._words(phrase) for phrase in phrases])
             block = next(blocks(pa.array([text])))
             length = min(size, len(block.words(NON_ALPHANUMERIC)[0]))
             shingles, whole = _shingles(block, length)
@@ -73,6 +101,12 @@ class TemplateIndex:
                        for length, spans in self.groups.items() for span, members in spans.items()
                        for k in range(bands)}
 
+    @staticmethod
+    def _words(phrase: str) -> np.ndarray:
+        block = next(blocks(pa.array([phrase])))
+        starts, ends, _ = block.words(NON_ALPHANUMERIC)
+        return block.spans(starts, ends, fold=True)
+
     @staticmethod
     def _table(values: list[np.uint32]) -> tuple[np.ndarray, np.ndarray]:
         first_bits = np.zeros(1 << 16, bool)
@@ -116,7 +150,13 @@ class TemplateIndex:
                         for text in np.unique(text_of).tolist():
                             places = at[text_of == text]
                             share = len(np.unique(shingles[places])) / len(own)
-                            if share >= self.containment:
+                            if share < self.containment:
+                                continue
+                            # Words at the edges may belong to shingles that are missing here.
+                            more = round((1 - share) * len(own))
+                            last = firsts[text + 1] if text + 1 < len(firsts) else len(words)
+                            place = words[max(places[0] - more, firsts[text]):min(places[-1] + length + more, last)]
+                            if all(_has_phrase(place, phrase) for phrase in self.phrases[number]):
                                 _merge(found[text, number],
                                        [int(starts[places[0]]), int(ends[places[-1] + length - 1]), share])
         return found
@@ -130,12 +170,12 @@ def _merge(known: list[list[float]], new: list[float]) -> None:
         known.append(new)
 
 
-def license_notices(documents: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES) -> DataFrame:
+def license_notices(documents: DataFrame, notices: Sequence[tuple[str, ...]] = NOTICES) -> DataFrame:
     """``doc_id, license, start, end, containment``: one row per notice found in ``documents``.
 
     ``start`` and ``end`` (exclusive) count code points; ``containment`` is the share of the notice's
     distinct word shingles that occur there, at least ``CONTAINMENT``. Case and punctuation don't
-    matter. Notices of one license that overlap give a row each.
+    matter, but the phrases that tell a notice from its other versions must be there. Notices of one license that overlap give a row each.
 
     Null, empty and wordless texts have no notices. Repeated rows are scanned alike. Other columns are ignored.
     """

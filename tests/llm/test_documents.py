@@ -153,6 +153,18 @@ def test_license_notices_are_found_where_they_stand(spark, odd_texts):
     assert rows[3][1][got[4].start:got[4].end] == mit
 
 
+def test_license_versions_are_told_apart(spark):
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
+              "License as published by the Free Software Foundation; either version {} of the License")
+    texts = {"GPL-2.0": ["licensed under the GNU General Public License, version 2", header.format("General Public", 2)],
+             "GPL-3.0": ["licensed under the GNU General Public License, version 3", header.format("General Public", 3)],
+             "AGPL-3.0": [header.format("Affero General Public", 3)],
+             "CC-BY-SA-4.0": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"]}
+    rows = [(license, text) for license, own in texts.items() for text in own]
+    got = license_notices(spark.createDataFrame([(k, t) for k, (_, t) in enumerate(rows)], "doc_id long, text string"))
+    assert sorted((r.doc_id, r.license) for r in got.collect()) == [(k, license) for k, (license, _) in enumerate(rows)]
+
+
 def test_blocks_cover_long_and_null_texts():
     from amity.llm.textblocks import blocks
     column = pa.array(["a b", None, "", "é" * 100, "x"])

@@ -2,8 +2,8 @@
 
 Each line is counted once per page, the counts are summed per site, and a line
 goes when its share of the site's pages exceeds a ratio. Menus, banners and
-footers repeat around different content, whereas a page whose text is mostly made of such
-lines is itself a copy; it stays whole, for near-duplicate detection to decide.
+footers repeat around different content, whereas the lines of a copied page repeat with all of it. So
+copies of a page count as one page of their site, and are left for near-duplicate detection to decide.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from amity.session import checkpointed
 
 RATIO = 0.05
 MIN_PAGES = 5
-MAX_DROPPED = 0.5
+"""Pages that must have a line; on a small site, more than half of its pages are enough, if they are two at least."""
 
 
 def _lines_with_words(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -38,37 +38,50 @@ def _lines_with_words(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
 
 def _count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages per host and line within each batch, so that a shared line is shuffled once per batch."""
+    """Pages per host and line within each batch, so that a shared line is shuffled once per batch.
+
+    Each of n copies of a page counts as 1 / n pages.
+    """
     for batch in batches:
         hosts = batch.column("host").dictionary_encode()
         codes = hosts.indices.to_numpy(zero_copy_only=False).astype(np.uint64)
-        lines, owners = [], []
+        copies = batch.column("copies").to_numpy(zero_copy_only=False)
+        lines, owners, parts = [], [], []
         for block in blocks(batch.column("text")):
             _, _, text_of, hashes = _lines_with_words(block)
             _, once = np.unique(hashes ^ scramble(text_of.astype(np.uint64)), return_index=True)
             lines.append(hashes[once])
             owners.append(codes[block.first + text_of[once]])
+            parts.append(1 / copies[block.first + text_of[once]])
         if not lines:
             continue
         line, owner = np.concatenate(lines), np.concatenate(owners)
-        _, first, pages = np.unique(line ^ scramble(owner), return_index=True, return_counts=True)
+        _, first, group = np.unique(line ^ scramble(owner), return_index=True, return_inverse=True)
+        pages = np.bincount(group, np.concatenate(parts), minlength=len(first))
         yield pa.RecordBatch.from_arrays(
             [hosts.dictionary.take(pa.array(owner[first].astype(np.int64))),
              pa.array(line[first].view(np.int64)), pa.array(pages)], ["host", "line", "pages"])
 
 
 def boilerplate_lines(pages: DataFrame, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
-    """``host, line, pages, share`` of each line on over ``ratio`` of a host's pages and on ``min_pages`` or more.
+    """``host, line, pages, share`` of each line on over ``ratio`` of a host's pages.
 
-    ``pages`` has ``host, text``; ``line`` is a hash. Since a page's lines are
+    It must be on ``min_pages`` pages, or on two or more that are over half of the host's. Pages of a host with the same
+    text count as one. ``pages`` has ``host, text``; ``line`` is a hash. Since a page's lines are
     counted once, a host has at most 1 / ratio times as many such lines as its pages have on average.
     """
-    known = pages.where("host IS NOT NULL")
-    totals = known.groupBy("host").agg(F.count(F.lit(1)).alias("total"))
-    counts = (known.select("host", "text").mapInArrow(_count_lines, "host string, line long, pages long")
-              .groupBy("host", "line").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= min_pages))
+    known = pages.where("host IS NOT NULL").select("host", "text", F.xxhash64("host", "text").alias("page"))
+    per_page = checkpointed(known.groupBy("host", "page").agg(F.count(F.lit(1)).alias("copies")))
+    totals = per_page.groupBy("host").agg(F.count(F.lit(1)).alias("total"))
+    copied = per_page.where("copies > 1").select("page", "copies")
+    counted = (known.join(F.broadcast(copied), "page", "left") if is_small(copied)
+               else salted_join(known, copied, "page", "left"))
+    counts = (counted.select("host", "text", F.coalesce("copies", F.lit(1)).alias("copies"))
+              .mapInArrow(_count_lines, "host string, line long, pages double")
+              .groupBy("host", "line").agg(F.round(F.sum("pages")).cast("long").alias("pages")).where("pages > 1"))
+    enough = (F.col("pages") >= min_pages) | (F.col("pages") * 2 > F.col("total"))
     return (counts.join(totals, "host").withColumn("share", F.col("pages") / F.col("total"))
-            .where(F.col("share") > ratio).select("host", "line", "pages", "share"))
+            .where((F.col("share") > ratio) & enough).select("host", "line", "pages", "share"))
 
 
 def _drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,9 +94,6 @@ def _drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             drop = own.flatten().to_numpy(zero_copy_only=False).view(np.uint64) ^ scramble(row)
             starts, ends, text_of, hashes = _lines_with_words(block)
             out = np.isin(hashes ^ scramble(text_of.astype(np.uint64)), drop)
-            length = np.diff(block.offsets)
-            lost = np.bincount(text_of[out], (ends - starts + 1)[out], minlength=len(block))
-            out &= (lost <= MAX_DROPPED * length)[text_of]
             edges = np.zeros(len(block.data) + 1, np.int64)
             edges[starts[out]] += 1
             edges[ends[out] + 1] -= 1
@@ -103,10 +113,9 @@ def drop_boilerplate(documents: DataFrame, host: str = "source", ratio: float =
                      min_pages: int = MIN_PAGES, keep: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, the columns ``keep``, ``text, n_dropped`` for every row, its boilerplate lines removed.
 
-    ``host`` names the column that tells a page's site. See ``boilerplate_lines`` for the rule. A text that
-    would lose more than ``MAX_DROPPED`` of its bytes stays whole. Lines without a
+    ``host`` names the column that tells a page's site. See ``boilerplate_lines`` for the rule. Lines without a
     word always stay. Texts without a host stay whole and count for no site; a null
-    text becomes empty. Repeated rows count as pages of their own. Other columns are ignored.
+    text becomes empty. Repeated rows count as one page. Other columns are ignored.
     """
     pages = documents.select("doc_id", *(F.col(c).alias(f"kept_{c}") for c in keep),
                              F.col(host).cast("string").alias("host"), "text")

@@ -117,6 +117,16 @@ def test_boilerplate_lines_go_and_copied_pages_stay(spark):
     assert got[300] == (page(300), 0) and got[301] == ("", 0) and got[105] == ("only 5", 0)
 
 
+def test_boilerplate_goes_from_short_pages_and_small_sites(spark):
+    menu = "home and news and contact and imprint"
+    rows = [(k, "a", f"{menu}\nown {k}") for k in range(40)] + [(100 + k, "b", f"{menu}\nonly {k}") for k in range(3)]
+    rows += [(200 + k, "c", "one page\nand its copy") for k in range(3)]
+    got = {r.doc_id: (r.text, r.n_dropped) for r in drop_boilerplate(
+        spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    assert got[7] == ("own 7", 1) and got[101] == ("only 1", 1)
+    assert got[201] == ("one page\nand its copy", 0)
+
+
 def test_contamination_matches_window_search(spark, odd_documents, odd_texts):
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t))
     texts = dict(odd_texts)

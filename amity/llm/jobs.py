@@ -13,10 +13,12 @@ from amity.llm.chat import format_conversations, read_conversations
 from amity.llm.decontamination import contamination
 from amity.llm.encoding import encode_and_decode, read_vocabulary
 from amity.llm.licenses import license_notices
+from amity.llm.main_text import extract_main_text
 from amity.llm.near_duplicates import near_duplicates
 from amity.llm.private_terms import KINDS, find_private_terms
 from amity.llm.quality_classifier import fit_quality, score_quality
 from amity.llm.quality_rules import quality_rules
+from amity.llm.source_divergence import source_divergence
 from amity.llm.tables import corpus_table
 from amity.llm.token_files import read_token_files, write_token_files
 from amity.session import checkpoint_dir
@@ -110,3 +112,13 @@ def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def divergence_of_sources(spark: SparkSession, base: str) -> DataFrame:
+    """How far each source's words differ from those of the other sources of its language, and by which terms."""
+    return source_divergence(corpus_table(spark, base, "documents"))
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(corpus_table(spark, base, "pages"))

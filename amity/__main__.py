@@ -39,6 +39,8 @@ DELIVERY_JOBS = {
     "upsert_reviewers": outputs.apply_reviewer_delivery,
     "mutual_counts_after_delivery": outputs.apply_adjacency_delivery,
     "reports_after_delivery": outputs.deliver_and_report,
+    "export_reviews_by_month": outputs.write_reviews_by_month,
+    "read_delimited_with_header": outputs.write_delimited_files,
     "load_delivery_files": outputs.load_delivery_files,
 }
 

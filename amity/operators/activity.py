@@ -120,13 +120,18 @@ def address_state(address) -> F.Column:
                   strip_ws(F.substring_index(F.ltrim(after), " ", 1)))
 
 
-def state_rating_summary(businesses: DataFrame, current: DataFrame) -> DataFrame:
-    """Reviews and mean stars per state code of the business address."""
+def business_states(businesses: DataFrame) -> DataFrame:
+    """``business_id, state`` per business, from its least address in binary order."""
     addr = (businesses.where(F.col("full_address").isNotNull() & (F.col("full_address") != ""))
             .groupBy("business_id").agg(F.min("full_address").alias("addr")))
-    known = (businesses.select("business_id").distinct()
-             .join(addr, "business_id", "left")
-             .select("business_id", address_state(F.col("addr")).alias("state")))
+    return (businesses.select("business_id").distinct()
+            .join(addr, "business_id", "left")
+            .select("business_id", address_state(F.col("addr")).alias("state")))
+
+
+def state_rating_summary(businesses: DataFrame, current: DataFrame) -> DataFrame:
+    """Reviews and mean stars per state code of the business address."""
+    known = business_states(businesses)
     per_biz = rated(current).groupBy("business_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("stars").alias("s"))
     return (per_biz.join(known, "business_id")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from amity.operators.reviews import (business_categories, business_mean_ratings, hot_businesses,
                                      rated)
 from amity.operators.skew import salted_join
+from amity.session import stored
 
 MG_COUNTERS = 2000
 QUANTILE_ACCURACY = 10_000
@@ -52,7 +53,7 @@ def heavy_hitters(df: DataFrame, key: str, threshold: float = 0.01,
 
     summaries = df.select(F.col(key).cast("string").alias("key")).mapInPandas(
         misra_gries, "key string, count long, n long")
-    summaries = summaries.persist()
+    summaries = stored(summaries)
     total = summaries.select(F.sum("n")).scalar()
     merged = (summaries.where(F.col("key").isNotNull())
               .groupBy("key").agg(F.sum("count").alias("count")))

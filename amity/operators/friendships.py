@@ -26,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from amity.session import stored
+
 PAIR = ["user_a", "user_b"]
 
 
@@ -130,7 +132,10 @@ def median_count(pair_counts: DataFrame) -> DataFrame:
 
 
 def pairs_below_median(pair_counts: DataFrame) -> DataFrame:
-    """Pairs whose count is strictly below the exact median of all pair counts."""
+    """Pairs whose count is strictly below the exact median of all pair counts.
+
+    ``pair_counts`` is read twice, so pass a stored table.
+    """
     median = pair_counts.select(
         F.percentile(F.col("mutual_count").cast("double"), F.lit(0.5))).scalar()
     return pair_counts.where(F.col("mutual_count") < median)
@@ -142,8 +147,8 @@ def count_histogram(pair_counts: DataFrame) -> DataFrame:
     The histogram has one row per distinct count (bounded by the longest list),
     so the running sum over it is a small single-partition window.
     """
-    hist = pair_counts.groupBy("mutual_count").agg(F.count(F.lit(1)).alias("pair_count"))
-    total = pair_counts.select(F.count(F.lit(1))).scalar()
+    hist = stored(pair_counts.groupBy("mutual_count").agg(F.count(F.lit(1)).alias("pair_count")))
+    total = hist.select(F.sum("pair_count")).scalar()
     running = F.sum("pair_count").over(
         _window_by("mutual_count"))
     return hist.select("mutual_count", "pair_count",

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amity.operators.friendships import token_id
-from amity.session import checkpointed
+from amity.session import checkpointed, stored
 
 PAIR = ["user_a", "user_b"]
 
@@ -125,7 +125,7 @@ def oriented_edges(edges: DataFrame) -> DataFrame:
 def triangles(edges: DataFrame) -> DataFrame:
     """Every triangle once, as ``x, y, z`` (the corners in orientation order)."""
     # An edge with an end that has no out-neighbour closes no triangle.
-    all_edges = oriented_edges(edges)
+    all_edges = stored(oriented_edges(edges))
     oriented = all_edges.where("dst_out > 0")
     arcs = all_edges.select("src", "dst")
     # For u -> v, the apex w is an out-neighbour of both; scan the shorter out-list.

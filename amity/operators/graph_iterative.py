@@ -111,6 +111,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     iso = 1.0 / n
     base = (1.0 - damping) / n
     shrink = damping ** rounds_per_check
+    last_delta = float("inf")
     while True:
         previous = ranks
         for _ in range(rounds_per_check):
@@ -126,9 +127,11 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         delta = (ranks.join(previous.withColumnRenamed("rank", "old"), "user_id")
                  .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]) or 0.0
         # Remaining L1 error bound: relative accuracy `tol` for ranks above 1/N,
-        # at most 1e-10 absolute, and no finer than double precision can resolve.
-        if delta * shrink / (1.0 - shrink) < max(min(tol / n, 1e-10), 1e-15):
+        # at most 1e-10 absolute. Each check must find a smaller change than the one before; once it
+        # doesn't, only rounding is left, since sums over many arcs vary with their order.
+        if delta * shrink / (1.0 - shrink) < min(tol / n, 1e-10) or delta >= last_delta:
             break
+        last_delta = delta
     return (nodes.join(ranks, "user_id", "left")
             .select("user_id", F.coalesce("rank", F.lit(iso)).alias("rank")))
 

@@ -9,7 +9,7 @@ review's history is ever gathered into one list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amity.functions.timeparts import hours_between
@@ -129,24 +129,21 @@ def late_reviews(reviews: DataFrame, max_delay_hours: float = LATE_AFTER_HOURS)
 def review_quality_report(reviews: DataFrame, reviewers: DataFrame,
                           businesses: DataFrame) -> DataFrame:
     """One row per data-quality check: how many review rows fail it, and their share."""
-    users = reviewers.select("user_id").distinct().withColumn("_u", F.lit(True))
-    biz = businesses.select("business_id").distinct().withColumn("_b", F.lit(True))
-    flagged = salted_join(
-        salted_join(reviews, users, "user_id", how="left",
-                    hot=hot_keys(reviews.select("user_id"), ["user_id"])),
-        biz, "business_id", how="left", hot=hot_keys(reviews.select("business_id"), ["business_id"]))
+    def rows_without(known: DataFrame, key: str) -> Column:
+        # Rows are counted per id before the join, which so moves one row per id.
+        counts = reviews.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        return F.coalesce(counts.join(known, key, "left_anti").select(F.sum("n")).scalar(), F.lit(0))
+
     delay = F.unix_micros("loaded_at") - F.unix_micros("created_at")
     whole = F.col("stars").isin(1.0, 2.0, 3.0, 4.0, 5.0)
 
     def n(cond):
         return F.count(F.when(cond, F.lit(1)))
 
-    row_checks = flagged.agg(
+    row_checks = reviews.agg(
         F.count(F.lit(1)).alias("rows"),
         n(F.col("stars").isNull()).alias("null_stars"),
         n(F.col("stars").isNotNull() & ~whole).alias("stars_out_of_range"),
-        n(F.col("_u").isNull()).alias("unknown_user"),
-        n(F.col("_b").isNull()).alias("unknown_business"),
         n(delay > 24 * 3_600_000_000).alias("late_rows"),
         n(delay < 0).alias("loaded_before_created"))
     distinct_rows = reviews.distinct().select(F.count(F.lit(1))).scalar()
@@ -158,6 +155,8 @@ def review_quality_report(reviews: DataFrame, reviewers: DataFrame,
     values = {c: F.col(c) for c in checks if c in row_checks.columns}
     values["exact_repeat_rows"] = F.col("rows") - distinct_rows
     values["edited_ids"] = edited
+    values["unknown_user"] = rows_without(reviewers, "user_id")
+    values["unknown_business"] = rows_without(businesses, "business_id")
     entries = F.array(*[F.struct(F.lit(c).alias("check"), values[c].cast("long").alias("bad_rows"))
                         for c in checks])
     return (row_checks.select("rows", F.explode(entries).alias("e"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from amity.operators import activity as ac
@@ -113,13 +115,12 @@ def sampled_category_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ap.sampled_category_means(t.businesses, t.reviews)
 
 
-def predicted_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def predicted_ratings(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Predicted stars of later reviews from a model fitted on earlier ones.
 
-    The fitted model is stored under the session's checkpoint folder.
+    The fitted model is stored at ``model_path``, by default a new folder under the session's checkpoint folder.
     """
-    import uuid
-    model_path = f"{checkpoint_dir(spark)}/models/predicted_ratings-{uuid.uuid4().hex}"
+    model_path = model_path or f"{checkpoint_dir(spark)}/models/predicted_ratings-{uuid4().hex}"
     return ml.predicted_ratings(_current(Tables(spark, tables_dir)), model_path)
 
 
@@ -141,10 +142,8 @@ def export_reviews_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint folder; ``amity.plans.outputs.export_reviews_by_month`` writes
     to a chosen location.
     """
-    import uuid
-
     from amity.plans.outputs import export_reviews_by_month as export
-    target = f"{checkpoint_dir(spark)}/exports/reviews_by_month-{uuid.uuid4().hex}"
+    target = f"{checkpoint_dir(spark)}/exports/reviews_by_month-{uuid4().hex}"
     return export(_current(Tables(spark, tables_dir)), target)
 
 
@@ -187,11 +186,36 @@ def reviewer_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rings(_current(Tables(spark, tables_dir)))
 
 
-def returning_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def returning_reviewers(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """How likely each reviewer is to write again within 90 days of the cutoff, and whether it did.
 
-    The fitted model is stored under the session's checkpoint folder.
+    The fitted model is stored at ``model_path``, by default a new folder under the session's checkpoint folder.
     """
-    import uuid
-    model_path = f"{checkpoint_dir(spark)}/models/returning_reviewers-{uuid.uuid4().hex}"
+    model_path = model_path or f"{checkpoint_dir(spark)}/models/returning_reviewers-{uuid4().hex}"
     return ml.returning_reviewers(_current(Tables(spark, tables_dir)), model_path)
+
+
+def adjusted_business_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean stars per business, and the rating corrected for its reviewers' habits and for few reviews."""
+    from amity.operators.fair_ratings import adjusted_business_ratings as adjusted
+    return adjusted(_current(Tables(spark, tables_dir)))
+
+
+def business_review_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast reviews per business and month of the last quarter of 2025, beside the actual ones."""
+    from amity.operators.forecast import business_review_forecast as forecast
+    return forecast(Tables(spark, tables_dir).reviews)
+
+
+def categories_visited_together(spark: SparkSession, tables_dir: str, min_percent: int = 5) -> DataFrame:
+    """Sets of categories that at least ``min_percent`` of the reviewers visit, and how far that exceeds chance."""
+    from amity.operators.visits import categories_visited_together as together
+    t = Tables(spark, tables_dir)
+    return together(t.businesses, _current(t), min_percent)
+
+
+def local_and_visitor_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business, how reviewers from its state and from elsewhere rate it."""
+    from amity.operators.visits import local_and_visitor_ratings as ratings
+    t = Tables(spark, tables_dir)
+    return ratings(t.businesses, _current(t))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from amity.operators import friendships as fr
 from amity.operators import graph as g
+from amity.session import stored
 from amity.sources.tables import Tables
 
 
@@ -14,6 +15,11 @@ def _lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Tables(spark, tables_dir).friend_lists
 
 
+def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The undirected friendships, stored because triangle jobs read them several times."""
+    return stored(g.friendship_edges(_lists(spark, tables_dir)))
+
+
 def mutual_friend_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mutual-friend count of every listed pair, by the literal list rules."""
     return fr.literal_mutual_counts(_lists(spark, tables_dir))
@@ -21,7 +27,7 @@ def mutual_friend_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pairs_below_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed pairs whose literal mutual count is strictly below the exact median."""
-    return fr.pairs_below_median(fr.literal_mutual_counts(_lists(spark, tables_dir)))
+    return fr.pairs_below_median(stored(fr.literal_mutual_counts(_lists(spark, tables_dir))))
 
 
 def median_mutual_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,12 +63,12 @@ def friend_list_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mutual_friend_counts_symmetric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Common friends per undirected friendship (triangles through the edge)."""
-    return g.symmetric_mutual_counts(g.friendship_edges(_lists(spark, tables_dir)))
+    return g.symmetric_mutual_counts(_edges(spark, tables_dir))
 
 
 def mutual_friend_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per undirected friendship, the ids of the common friends."""
-    return g.mutual_friend_lists(g.friendship_edges(_lists(spark, tables_dir)))
+    return g.mutual_friend_lists(_edges(spark, tables_dir))
 
 
 def symmetric_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,12 +88,12 @@ def degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Triangles through each id with at least one friend."""
-    return g.triangle_counts(g.friendship_edges(_lists(spark, tables_dir)))
+    return g.triangle_counts(_edges(spark, tables_dir))
 
 
 def clustering_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Local clustering coefficient per id with at least one friend."""
-    return g.clustering_coefficients(g.friendship_edges(_lists(spark, tables_dir)))
+    return g.clustering_coefficients(_edges(spark, tables_dir))
 
 
 def _graph(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -128,7 +134,7 @@ def friend_k_core(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_median_mutual_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median of literal pair counts and the pairs below it."""
     from amity.operators.approx import approx_median_mutual_count as approx_median
-    return approx_median(fr.literal_mutual_counts(_lists(spark, tables_dir)))
+    return approx_median(stored(fr.literal_mutual_counts(_lists(spark, tables_dir))))
 
 
 def friend_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -147,3 +153,9 @@ def close_friend_groups(spark: SparkSession, tables_dir: str, min_mutual: int =
     """Groups of friends in which every friendship has ``min_mutual`` common friends of the group."""
     from amity.operators.graph_iterative import close_friend_groups as close
     return close(g.friendship_edges(_lists(spark, tables_dir)), min_mutual)
+
+
+def friend_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many pairs of people are joined within each number of friendships."""
+    from amity.operators.graph_distances import friend_distances as distances
+    return distances(_edges(spark, tables_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from amity.operators import graph as g
 from amity.operators import versions as vs
-from amity.session import checkpoint_dir
+from amity.session import checkpoint_dir, stored
 from amity.sources import landing
 from amity.sources.delimited import read_delimited_files
 from amity.sources.tables import Tables
@@ -71,7 +71,7 @@ def mutual_counts_after_delivery(spark: SparkSession, tables_dir: str) -> DataFr
     t = Tables(spark, tables_dir)
     lines = landing.parse_adjacency_lines(t.landing_lines).valid
     lists = updated_friend_lists(t.friend_lists, lines)
-    return g.symmetric_mutual_counts(g.friendship_edges(lists))
+    return g.symmetric_mutual_counts(stored(g.friendship_edges(lists)))
 
 
 def read_delimited_with_header(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,9 +20,10 @@ from amity.operators import reports
 from amity.operators import reviews as rv
 from amity.operators import versions as vs
 from amity.plans.ingest_jobs import updated_friend_lists
-from amity.session import checkpointed
+from amity.session import stored
 from amity.sources import landing
-from amity.sources.sinks import number_rows, write_single_text_file
+from amity.sources.delimited import read_delimited_files
+from amity.sources.sinks import number_rows, refuse_existing, write_single_text_file
 from amity.sources.store import VersionedTable
 from amity.sources.tables import Tables
 
@@ -37,7 +38,7 @@ def export_mutual_friend_counts(spark: SparkSession, tables_dir: str, output: st
 
 def export_pairs_below_median(spark: SparkSession, tables_dir: str, output: str) -> None:
     """Write the pairs below the exact median count as ``a,b<TAB>count`` lines."""
-    counts = fr.literal_mutual_counts(Tables(spark, tables_dir).friend_lists)
+    counts = stored(fr.literal_mutual_counts(Tables(spark, tables_dir).friend_lists))
     write_single_text_file(fr.pair_lines(fr.pairs_below_median(counts)), output)
 
 
@@ -102,6 +103,16 @@ def write_symmetric_adjacency(spark: SparkSession, tables_dir: str, output: str)
         .write.mode("errorifexists").parquet(output)
 
 
+def write_reviews_by_month(spark: SparkSession, tables_dir: str, output: str) -> DataFrame:
+    """Write the current reviews by month to ``output``; months that it already holds are replaced."""
+    return export_reviews_by_month(vs.current_reviews(Tables(spark, tables_dir).reviews), output)
+
+
+def write_delimited_files(spark: SparkSession, tables_dir: str, output: str) -> DataFrame:
+    """Write the delivered ``::``-separated files as typed tables under ``output``."""
+    return read_delimited_files(Tables(spark, tables_dir).landing_lines, output)
+
+
 def export_reviews_by_month(current: DataFrame, output: str) -> DataFrame:
     """Write current reviews partitioned by ``created_month``; return the per-month summary.
 
@@ -135,7 +146,7 @@ def apply_review_delivery(spark: SparkSession, tables_dir: str, store: str) -> D
 
     The first run starts from the current versions of ``reviews``; later runs
     start from the stored table, so rerunning a delivery leaves it unchanged.
-    Quarantined lines are kept beside the committed version.
+    Quarantined lines are stored with the version.
     """
     t = Tables(spark, tables_dir)
     table = VersionedTable(spark, store)
@@ -147,8 +158,7 @@ def apply_review_delivery(spark: SparkSession, tables_dir: str, store: str) -> D
         cols = ["user_id", "business_id", "stars"]
         source = vs.latest_by_key(parsed.valid, "review_id", "line_no", cols)
         merged = vs.merge_delivery(target.select("review_id", *cols), source, "review_id", cols)
-    version = table.commit(merged.select("review_id", "user_id", "business_id", "stars"))
-    parsed.quarantine.write.mode("errorifexists").parquet(f"{store}/quarantine/version={version}")
+    table.commit(merged.select("review_id", "user_id", "business_id", "stars"), parsed.quarantine)
     return merged
 
 
@@ -160,8 +170,7 @@ def apply_business_delivery(spark: SparkSession, tables_dir: str, store: str) ->
     target = table.read()
     base = t.businesses if target is None else target
     merged = vs.upsert_businesses(base, parsed.valid)
-    version = table.commit(merged.select("business_id", "full_address", "categories_raw"))
-    parsed.quarantine.write.mode("errorifexists").parquet(f"{store}/quarantine/version={version}")
+    table.commit(merged.select("business_id", "full_address", "categories_raw"), parsed.quarantine)
     return merged
 
 
@@ -173,8 +182,7 @@ def apply_reviewer_delivery(spark: SparkSession, tables_dir: str, store: str) ->
     target = table.read()
     base = t.reviewers if target is None else target
     merged = vs.upsert_reviewers(base, parsed.valid)
-    version = table.commit(merged.select("user_id", "name", "url"))
-    parsed.quarantine.write.mode("errorifexists").parquet(f"{store}/quarantine/version={version}")
+    table.commit(merged.select("user_id", "name", "url"), parsed.quarantine)
     return merged
 
 
@@ -186,8 +194,7 @@ def apply_adjacency_delivery(spark: SparkSession, tables_dir: str, store: str) -
     target = table.read()
     base = t.friend_lists if target is None else target
     updated = updated_friend_lists(base, parsed.valid)
-    version = table.commit(updated.select("user_id", "friends"))
-    parsed.quarantine.write.mode("errorifexists").parquet(f"{store}/quarantine/version={version}")
+    version = table.commit(updated.select("user_id", "friends"), parsed.quarantine)
     return g.symmetric_mutual_counts(g.friendship_edges(table.read(version)))
 
 
@@ -231,36 +238,40 @@ def load_delivery_files(spark: SparkSession, text_dir: str, output: str) -> Data
             .select("file_name", "lines", F.coalesce("rejected", F.lit(0)).alias("rejected")))
 
 
+REPORTS = ["place_ratings", "top_businesses", "top_contributors", "categories", "mutual_friends", "below_median"]
+
+
 def deliver_and_report(spark: SparkSession, tables_dir: str, output: str, store: str | None = None) -> DataFrame:
     """Apply the delivery to all four stored tables and write the six reports from them.
 
     Each table in ``store`` (default: ``<output>/tables``) gains one whole version, with its quarantined
     lines beside it, and a repeated delivery changes nothing. Each report becomes one text file,
-    ``<output>/<report>``, which must not exist. Returns their lines as ``report, line_no, line``.
+    ``<output>/<report>``. If one exists, nothing is changed. Returns their lines as ``report, line_no, line``.
     """
     store = store or f"{output}/tables"
+    refuse_existing(spark, [f"{output}/{name}" for name in REPORTS])
     for name, apply in (("reviews", apply_review_delivery), ("businesses", apply_business_delivery),
                         ("reviewers", apply_reviewer_delivery), ("friend_lists", apply_adjacency_delivery)):
         apply(spark, tables_dir, f"{store}/{name}")
     reviews, businesses, reviewers, friend_lists = (
         VersionedTable(spark, f"{store}/{name}").read()
         for name in ("reviews", "businesses", "reviewers", "friend_lists"))
-    counts = checkpointed(fr.literal_mutual_counts(friend_lists))
+    counts = stored(fr.literal_mutual_counts(friend_lists))
 
     def pair_report(pairs: DataFrame) -> DataFrame:
         numbered = number_rows(pairs, ["user_a", "user_b"])
         return numbered.select("line_no", fr.pair_line().alias("line"))
 
-    lines = {
-        "place_ratings": reports.place_ratings_report(rv.place_user_ratings(businesses, reviews, reviewers)),
-        "top_businesses": reports.top_businesses_report(rv.top_businesses_by_rating(businesses, reviews)),
-        "top_contributors": reports.top_contributors_report(rv.top_review_contributors(reviews, reviewers)),
-        "categories": reports.category_report(rv.category_reviewer_stats(businesses, reviews)),
-        "mutual_friends": pair_report(counts),
-        "below_median": pair_report(fr.pairs_below_median(counts)),
-    }
-    stored = [checkpointed(report.select(F.lit(name).alias("report"), "line_no", "line"))
-              for name, report in lines.items()]
-    for name, report in zip(lines, stored):
+    lines = dict(zip(REPORTS, (
+        reports.place_ratings_report(rv.place_user_ratings(businesses, reviews, reviewers)),
+        reports.top_businesses_report(rv.top_businesses_by_rating(businesses, reviews)),
+        reports.top_contributors_report(rv.top_review_contributors(reviews, reviewers)),
+        reports.category_report(rv.category_reviewer_stats(businesses, reviews)),
+        pair_report(counts),
+        pair_report(fr.pairs_below_median(counts)),
+    ), strict=True))
+    results = [stored(report.select(F.lit(name).alias("report"), "line_no", "line"))
+               for name, report in lines.items()]
+    for name, report in zip(lines, results, strict=True):
         _write_report(report, f"{output}/{name}")
-    return reduce(DataFrame.unionByName, stored)
+    return reduce(DataFrame.unionByName, results)

@@ -83,3 +83,12 @@ def stream_dedupe_review_rows(spark: SparkSession, tables_dir: str) -> DataFrame
     st.run_dedupe_review_rows(st.review_stream(spark, _file_glob(tables_dir, "reviews")),
                               f"{run}/table", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/table")
+
+
+def stream_rating_drop_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts for businesses with a decent record that start to get mostly bad ratings."""
+    from amity.streaming.alerts import run_rating_drop_alerts
+    run = _run_folder(spark, "rating_drop_alerts")
+    run_rating_drop_alerts(st.review_stream(spark, _file_glob(tables_dir, "reviews")),
+                           f"{run}/table", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/table")

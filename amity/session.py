@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime partition sizing and
@@ -63,3 +65,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, as a Parquet table in the shared folder, and read it from there.
+
+    For results that are read several times, such as counts that are first summed up and then filtered:
+    later filters and column choices reach the stored files, and a lost executor costs only the reading.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/stored-{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

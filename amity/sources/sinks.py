@@ -10,10 +10,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from amity.session import checkpointed
+from amity.session import stored
+
+
+ONE_TASK_ROWS = 100_000
+
+
+def refuse_existing(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Fail if anything lies at one of ``paths``, on whatever storage they name."""
+    for path in paths:
+        at = spark._jvm.org.apache.hadoop.fs.Path(path)
+        if at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at):
+            raise FileExistsError(path)
 
 
 def write_single_text_file(lines: DataFrame, path: str, order_by: Sequence[Column | str] = (),
@@ -38,12 +49,16 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], start: int = 1,
     A distributed ``zipWithIndex``: the rows are range-sorted, each partition
     counts its rows, a running sum over the (tiny, one row per partition) count
     table gives each partition's offset, and every row adds its position inside
-    the partition. No step moves all rows into one partition. The sorted rows are
-    stored first, so a lost executor can't give them other places.
+    the partition. No step moves all rows into one partition, unless there are at most
+    ``ONE_TASK_ROWS``, which one task sorts faster. The rows are stored before
+    the sort, which reads them twice, and again after it, so that a lost executor can't give them other places.
     """
-    ordered = checkpointed(df.orderBy(*order_by)
-                           .withColumn("_part", F.spark_partition_id())
-                           .withColumn("_mono", F.monotonically_increasing_id()))
+    rows = stored(df)
+    if rows.limit(ONE_TASK_ROWS + 1).count() <= ONE_TASK_ROWS:
+        return rows.withColumn(name, (F.row_number().over(Window.orderBy(*order_by)) + (start - 1)).cast("long"))
+    ordered = stored(rows.orderBy(*order_by)
+                     .withColumn("_part", F.spark_partition_id())
+                     .withColumn("_mono", F.monotonically_increasing_id()))
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"),
                                          F.min("_mono").alias("_first"))
     offsets = sizes.select(

@@ -3,6 +3,7 @@
 A table lives under one root folder:
 
     <root>/data/<attempt>/          the rows that one attempt wrote (Parquet)
+    <root>/rejected/<attempt>/      the delivered lines that it set aside, if any were given
     <root>/commits/version=<n>.json a record that names the attempt holding version n
 
 A version becomes visible only with its record, which is written after the data job has
@@ -49,14 +50,23 @@ class VersionedTable:
         attempt = self._commits().where(F.col("version") == version).first()["attempt"]
         return self.spark.read.parquet(f"{self.root}/data/{attempt}")
 
-    def commit(self, rows: DataFrame) -> int:
+    def rejected(self, version: int | None = None) -> DataFrame:
+        """The lines set aside when ``version`` (default: the latest) was written."""
+        version = self.current_version() if version is None else version
+        attempt = self._commits().where(F.col("version") == version).first()["attempt"]
+        return self.spark.read.parquet(f"{self.root}/rejected/{attempt}")
+
+    def commit(self, rows: DataFrame, rejected: DataFrame | None = None) -> int:
         """Write ``rows`` as the next version and publish it; returns its number.
 
-        Fails without effect if another writer has published that version meanwhile.
+        ``rejected`` lines are written before, so every published version has its own. Fails without
+        effect if another writer has published that version meanwhile.
         """
         version = (self.current_version() or 0) + 1
         attempt = uuid4().hex
         rows.write.mode("errorifexists").parquet(f"{self.root}/data/{attempt}")
+        if rejected is not None:
+            rejected.write.mode("errorifexists").parquet(f"{self.root}/rejected/{attempt}")
         self._publish(version, attempt)
         return version
 

@@ -2,16 +2,17 @@
 
 Every job reads an append-only source with ``readStream`` (files of the
 ``reviews`` or ``landing_lines`` table), keeps its progress and any operator
-state in a checkpoint folder, and writes its output in one of two ways that
+state in a checkpoint folder, and writes its output in one of three ways that
 survive restarts without losing or repeating rows:
 
 * append-only results use Spark's file sink, whose metadata log commits each
   micro-batch exactly once;
-* keyed results (current versions, running counts, window counts) are written
+* current reviews are merged into a stored table, one atomic version per batch;
+* other keyed results (running counts, window counts) are written
   by ``foreachBatch`` into ``<table>/batch_id=<n>`` folders, overwritten if a
   batch is replayed, so a replay is idempotent. Readers resolve the keyed table
   with one aggregate over all batch folders (``read_*`` functions below): the
-  latest version per key, or the count from the latest batch that updated it.
+  count from the latest batch that updated a key.
   ``write_snapshot`` folds the batches so far into a new folder; readers given
   that snapshot read only the batches written after it.
 
@@ -31,6 +32,7 @@ from amity.operators.reviews import business_categories
 from amity.operators.versions import LATE_AFTER_HOURS
 from amity.session import checkpointed
 from amity.sources import landing
+from amity.sources.store import VersionedTable
 from amity.sources.tables import LANDING_LINES_SCHEMA, REVIEWS_SCHEMA
 
 REVIEW_COLUMNS = ["review_id", "user_id", "business_id", "stars", "created_at", "loaded_at"]
@@ -58,29 +60,29 @@ def _finish(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _batch_writer(table: str, transform=None):
+def _batch_writer(table: str):
     """A ``foreachBatch`` function writing each micro-batch to its own replay-safe folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform is not None else batch
-        out.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
     return write
 
 
-def _run_batches(frame: DataFrame, table: str, checkpoint: str, mode: str,
-                 transform=None) -> None:
-    query = (frame.writeStream.outputMode(mode).foreachBatch(_batch_writer(table, transform))
+def _run_batches(frame: DataFrame, table: str, checkpoint: str, mode: str) -> None:
+    query = (frame.writeStream.outputMode(mode).foreachBatch(_batch_writer(table))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _finish(query)
 
 
-def _latest_versions(rows: DataFrame) -> DataFrame:
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """One row per review id: the version with the greatest ``loaded_at``."""
     latest = rows.groupBy("review_id").agg(
         F.max(F.struct("loaded_at", "user_id", "business_id", "stars", "created_at")).alias("v"))
     return latest.select("review_id", "v.user_id", "v.business_id", "v.stars",
                          "v.created_at", "v.loaded_at")
 
 
-def _run_files(frame: DataFrame, table: str, checkpoint: str) -> None:
+def run_files(frame: DataFrame, table: str, checkpoint: str) -> None:
+    """Append ``frame`` to the files of ``table``, each row once, until all available input is processed."""
     query = (frame.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(table))
     _finish(query)
@@ -89,15 +91,19 @@ def _run_files(frame: DataFrame, table: str, checkpoint: str) -> None:
 # --- current review versions -------------------------------------------------
 
 def run_current_reviews(reviews: DataFrame, table: str, checkpoint: str) -> None:
-    """Upsert every micro-batch's latest version per ``review_id`` into ``table``.
+    """Merge every micro-batch into the stored ``table``, which holds one row per ``review_id``.
 
-    Each batch contributes one row per review id it saw (its greatest
-    ``loaded_at``); no operator state is needed because versions are ordered
-    by ``loaded_at`` itself, so the table resolves to the latest version over
-    all batches whatever the batch sizes and restarts.
+    Each batch publishes one whole version of the table. The row with the greatest ``loaded_at`` stays,
+    so a batch that is replayed after a crash changes nothing. A merge reads and writes the
+    whole table; fewer, larger batches make the stream cheaper.
     """
-    _run_batches(reviews.select(*REVIEW_COLUMNS), table, checkpoint, "append",
-                 transform=_latest_versions)
+    def merge(batch: DataFrame, _: int) -> None:
+        stored_table = VersionedTable(batch.sparkSession, table)
+        known = stored_table.read()
+        stored_table.commit(latest_versions(batch if known is None else known.unionByName(batch)))
+
+    _finish(reviews.select(*REVIEW_COLUMNS).writeStream.foreachBatch(merge)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def keyed_rows(spark: SparkSession, table: str, snapshot: str | None = None) -> DataFrame:
@@ -119,7 +125,7 @@ def write_snapshot(spark: SparkSession, table: str, snapshot: str, resolve,
                    previous: str | None = None) -> int:
     """Fold a per-batch keyed table into a new snapshot folder; returns the last batch folded.
 
-    ``resolve`` is the table's reader logic (for example ``latest_versions``).
+    ``resolve`` is the table's reader logic (for example ``latest_counts``).
     Later reads start from the snapshot and the batches after it, so reading
     cost stops growing with the age of the stream. Nothing is deleted.
     """
@@ -130,14 +136,10 @@ def write_snapshot(spark: SparkSession, table: str, snapshot: str, resolve,
     return last
 
 
-def latest_versions(rows: DataFrame) -> DataFrame:
-    """One row per review id: the version with the greatest ``loaded_at``."""
-    return _latest_versions(rows.select(*REVIEW_COLUMNS))
-
-
-def read_current_reviews(spark: SparkSession, table: str, snapshot: str | None = None) -> DataFrame:
+def read_current_reviews(spark: SparkSession, table: str) -> DataFrame:
     """The maintained table: one row per review id, its greatest ``loaded_at`` version."""
-    return latest_versions(keyed_rows(spark, table, snapshot))
+    rows = VersionedTable(spark, table).read()
+    return spark.createDataFrame([], REVIEWS_SCHEMA) if rows is None else rows
 
 
 # --- running review shares ----------------------------------------------------
@@ -208,7 +210,7 @@ def run_daily_business_counts(reviews: DataFrame, table: str, checkpoint: str,
               .groupBy("business_id", F.window("created_at", "1 day").alias("w"))
               .agg(F.count(F.lit(1)).alias("review_count")))
     frame = counts.select("business_id", F.col("w.start").alias("window_start"), "review_count")
-    _run_files(frame, table, checkpoint)
+    run_files(frame, table, checkpoint)
 
 
 def read_daily_business_counts(spark: SparkSession, table: str, checkpoint: str) -> DataFrame:
@@ -236,7 +238,7 @@ def run_late_review_alerts(reviews: DataFrame, table: str, checkpoint: str,
     late = (F.unix_micros("loaded_at") - F.unix_micros("created_at")) > int(max_delay_hours * 3_600_000_000)
     alerts = reviews.where(late).select("review_id", "business_id", "created_at", "loaded_at",
                                         hours_between("loaded_at", "created_at").alias("delay_hours"))
-    _run_files(alerts, table, checkpoint)
+    run_files(alerts, table, checkpoint)
 
 
 # --- landing ingest ----------------------------------------------------------
@@ -249,8 +251,8 @@ def run_landing_ingest(lines: DataFrame, valid_table: str, quarantine_table: str
     checkpoint, so both outputs are exactly-once across restarts.
     """
     parsed = landing.parse_review_lines(lines)
-    _run_files(parsed.valid, valid_table, f"{checkpoint}/valid")
-    _run_files(parsed.quarantine, quarantine_table, f"{checkpoint}/quarantine")
+    run_files(parsed.valid, valid_table, f"{checkpoint}/valid")
+    run_files(parsed.quarantine, quarantine_table, f"{checkpoint}/quarantine")
 
 
 # --- de-duplication ----------------------------------------------------------
@@ -260,4 +262,4 @@ def run_dedupe_review_rows(reviews: DataFrame, table: str, checkpoint: str,
     """Pass each (review_id, loaded_at) once; dedup state expires after ``horizon``."""
     deduped = (reviews.withWatermark("loaded_at", horizon)
                .dropDuplicatesWithinWatermark(["review_id", "loaded_at"]))
-    _run_files(deduped.select(*REVIEW_COLUMNS), table, checkpoint)
+    run_files(deduped.select(*REVIEW_COLUMNS), table, checkpoint)

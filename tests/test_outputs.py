@@ -12,6 +12,7 @@ from amity.operators import friendships as fr
 from amity.plans import outputs
 from amity.plans import review_jobs
 from amity.plans.ingest_jobs import mutual_counts_after_delivery
+from amity.sources import landing
 from amity.sources.sinks import number_rows
 from amity.sources.store import VersionedTable
 from amity.sources.tables import Tables
@@ -117,7 +118,22 @@ def test_text_files_load_into_tables(spark, sf001, workdir):
         got = [r.value for r in landed.where(F.col("file_name") == name).orderBy("line_no").collect()]
         assert got == [v.replace("\r", "") for v in rows]
     from amity.plans.review_jobs import place_user_ratings
-    assert place_user_ratings(spark, out).count() >= 0
+    place_user_ratings(spark, out).collect()
     stored = Tables(spark, out)
     valid = summary["review.csv"][0] - summary["review.csv"][1]
     assert stored.reviews.count() == valid
+
+
+def test_refused_reports_leave_the_tables_as_they_were(spark, sf001, workdir):
+    (workdir / "out" / "categories").mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        outputs.deliver_and_report(spark, sf001, str(workdir / "out"), store=str(workdir / "store"))
+    assert not (workdir / "store").exists()
+
+
+def test_versions_keep_their_rejected_lines(spark, sf001, workdir):
+    store = str(workdir / "businesses")
+    outputs.apply_business_delivery(spark, sf001, store)
+    expected = landing.parse_business_lines(Tables(spark, sf001).landing_lines).quarantine
+    got = VersionedTable(spark, store).rejected()
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))

@@ -10,6 +10,7 @@ from amity.functions.timeparts import utc_date
 from amity.operators import reviews as rv
 from amity.operators import versions as vs
 from amity.sources import landing
+from amity.sources.store import VersionedTable
 from amity.sources.tables import Tables
 from amity.streaming import reviews as st
 
@@ -95,9 +96,9 @@ def test_daily_counts_bounds(spark, chunks, workdir):
     assert set(got) <= set(every)
     assert all(got[k] <= every[k] for k in got)
     # Rows of the first slice are never late relative to rows loaded before them.
-    first = {(r.business_id, r.day) for r in
-             parts[0].select("business_id", utc_date("created_at").alias("day")).collect()}
-    assert first <= set(got)
+    first = {(r.business_id, r.day): r["count"] for r in
+             parts[0].groupBy("business_id", utc_date("created_at").alias("day")).count().collect()}
+    assert all(got.get(k, 0) >= n for k, n in first.items())
 
 
 def test_landing_ingest_stream(spark, data_root, workdir):
@@ -117,15 +118,25 @@ def test_snapshots_fold_batches(spark, chunks, workdir):
     reviews, parts = chunks
     src, table, ckpt = workdir / "src", str(workdir / "table"), str(workdir / "ckpt")
     _deliver(parts, src, 2)
-    st.run_current_reviews(_stream(spark, src), table, ckpt)
-    first = st.write_snapshot(spark, table, str(workdir / "snap1"), st.latest_versions)
+    st.run_review_counts(_stream(spark, src), table, ckpt)
+    first = st.write_snapshot(spark, table, str(workdir / "snap1"), st.latest_counts)
     _deliver(parts, src, 3)
-    st.run_current_reviews(_stream(spark, src), table, ckpt)
-    second = st.write_snapshot(spark, table, str(workdir / "snap2"), st.latest_versions,
+    st.run_review_counts(_stream(spark, src), table, ckpt)
+    second = st.write_snapshot(spark, table, str(workdir / "snap2"), st.latest_counts,
                                previous=str(workdir / "snap1"))
     _deliver(parts, src, 4)
-    st.run_current_reviews(_stream(spark, src), table, ckpt)
+    st.run_review_counts(_stream(spark, src), table, ckpt)
     assert second > first
-    got = _rows(st.read_current_reviews(spark, table, str(workdir / "snap2")))
-    assert got == _rows(vs.current_reviews(reviews))
-    assert got == _rows(st.read_current_reviews(spark, table))
+    got = _rows(st.read_review_shares(spark, table, str(workdir / "snap2")))
+    assert got == _rows(rv.review_shares(reviews))
+    assert got == _rows(st.read_review_shares(spark, table))
+
+
+def test_streamed_table_holds_one_row_per_review(spark, chunks, workdir):
+    _, parts = chunks
+    src, table = workdir / "src", str(workdir / "table")
+    for upto in (2, 4):
+        _deliver(parts, src, upto)
+        st.run_current_reviews(_stream(spark, src), table, str(workdir / "ckpt"))
+        rows = VersionedTable(spark, table).read()
+        assert rows.count() == rows.select("review_id").distinct().count() > 0

@@ -7,8 +7,9 @@ probabilities are shares of documents, counted over the whole corpus. A term tha
 threshold is generalised wherever it stands, and one that tells the entity for certain is removed.
 
 Any rare word of a text seems to reveal the address in it. So the first document in which the two meet is left out of
-p(e | t): it only suggests the pair, and others must confirm it. Words that are part of the address itself need no
-such confirmation, which finds the names of people whose address stands in a single document.
+p(e | t): it only suggests the pair, and others must confirm it. Copies of a text can't: documents that
+agree on two MinHash values of their three-word shingles tell one story and count as one. Words that are part of the
+address itself need no such confirmation, which finds the names of people whose address stands in a single document.
 
 Everything here is DataFrame expressions. The patterns never step back (possessive quantifiers) and start at the
 first character of a run, so long runs of digits or letters cost linear time.
@@ -27,7 +28,10 @@ DISCLOSURE = 0.9
 REMOVAL = 0.999
 """From this share on the term is removed."""
 LOCAL_PART = 64
-"""Characters that an address has before its @ at most, by the mail standard."""
+"""Characters that an address has before its @ at most, by the mail standard; parts of longer words aren't compared."""
+BANDS = 8
+"""Pairs of MinHash values. Texts that share 80 percent of their shingles agree on a pair with a chance of over 99.9 percent,
+texts that share 5 percent with one of 2 percent."""
 
 KINDS = ["email", "ip", "card", "phone"]
 # A match starts at a run's first character, or right after the match before it (\G).
@@ -38,7 +42,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-TERM = r"[\p{L}\p{N}]{3,}+"
+TERM = r"[\p{L}\p{N}]++"
 
 
 def _valid(kind: str, match: Column) -> Column:
@@ -80,30 +84,60 @@ def pattern_spans(text: Column) -> Column:
 
 
 def _names(address: Column) -> Column:
-    """What an address says of its owner's name: the words before the @, their beginnings and their ends."""
-    words = F.regexp_extract_all(F.lower(F.substring_index(address, "@", 1)), F.lit(TERM), F.lit(0))
-    return F.array_distinct(F.flatten(F.transform(words, lambda word: F.flatten(F.transform(
+    """What an address says of its owner's name: the words before the @, and their beginnings and ends of three letters or more."""
+    words = F.filter(F.regexp_extract_all(F.lower(F.substring_index(address, "@", 1)), F.lit(TERM), F.lit(0)),
+                     lambda word: F.length(word) > 1)
+    parts = F.transform(F.filter(words, lambda word: F.length(word) > 3), lambda word: F.flatten(F.transform(
         F.sequence(F.lit(3), F.least(F.length(word), F.lit(LOCAL_PART))),
-        lambda n: F.array(F.substr(word, F.lit(1), n), F.substr(word, -n, n)))))))
+        lambda n: F.array(F.substr(word, F.lit(1), n), F.substr(word, -n, n)))))
+    return F.array_distinct(F.concat(words, F.flatten(parts)))
 
 
 def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
 
 
+def _marks(text: Column) -> Column:
+    """A hash of each of the text's ``BANDS`` pairs of MinHash values; null below three words."""
+    words = F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0))
+    shingles = F.filter(F.transform(
+        F.arrays_zip(words.alias("a"), F.slice(words, 2, 1 << 30).alias("b"), F.slice(words, 3, 1 << 30).alias("c")),
+        lambda w: F.when(w["c"].isNotNull(), F.xxhash64(w["a"], w["b"], w["c"]))), lambda h: h.isNotNull())
+    least = lambda seed: F.array_min(F.transform(shingles, lambda h: F.xxhash64(h, seed)))
+    return F.when(F.size(shingles) > 0, F.transform(
+        F.sequence(F.lit(1), F.lit(BANDS)), lambda band: F.xxhash64(least(band), least(-band))))
+
+
+def _stories(near: DataFrame) -> DataFrame:
+    """``copy, story`` for texts that share a mark with others: the first text they share one with."""
+    marks = near.select("copy", F.posexplode("marks").alias("seed", "mark")).where("mark is not null")
+    shared = checkpointed(marks.groupBy("seed", "mark").agg(F.count(F.lit(1)).alias("n"), F.min("copy").alias("story"))
+                          .where("n > 1").drop("n"))
+    return (marks.join(F.broadcast(shared) if is_small(shared) else shared, ["seed", "mark"])
+            .groupBy("copy").agg(F.min("story").alias("story")))
+
+
 def revealing_terms(documents: DataFrame, threshold: float = DISCLOSURE) -> DataFrame:
     """``term, disclosure``: terms that give away over ``threshold`` of a protected entity, with the most they give away.
 
-    ``documents`` has ``text``. Words count without case, and copies of a text count as one document.
+    ``documents`` has ``text``. Words count without case, and copies and near copies of a text count as one document.
     """
     texts = documents.select("text", F.xxhash64("text").alias("copy"))
     total = texts.agg(F.count_distinct("copy")).first()[0]
     near = checkpointed(
         texts.withColumn("spans", pattern_spans(F.col("text"))).where(F.size("spans") > 0)
         .select("copy", F.array_distinct(F.transform("spans", lambda s: F.struct(s["kind"], s["value"]))).alias("entities"),
-                _terms(F.col("text")).alias("terms")).dropDuplicates(["copy"]))
-    stands = near.select("copy", F.explode("terms").alias("term"))
-    held = near.select("copy", F.explode("entities").alias("entity"))
+                _terms(F.col("text")).alias("terms"), _marks(F.col("text")).alias("marks")).dropDuplicates(["copy"]))
+    stories = checkpointed(_stories(near))
+    small = is_small(stories)
+
+    def by_story(rows: DataFrame) -> DataFrame:
+        """``rows`` with the story of each ``copy`` in its place, each row once."""
+        told = rows.join(F.broadcast(stories) if small else stories, "copy", "left")
+        return told.withColumn("copy", F.coalesce("story", "copy")).drop("story").distinct()
+
+    stands = by_story(near.select("copy", F.explode("terms").alias("term")))
+    held = by_story(near.select("copy", F.explode("entities").alias("entity")))
     entities = (held.groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"),
                                            F.bit_xor(F.xxhash64("copy")).alias("place"))
                 .where(F.col("with_entity") < total))
@@ -116,8 +150,7 @@ def revealing_terms(documents: DataFrame, threshold: float = DISCLOSURE) -> Data
     shared = entities.where("with_entity > 1")
     places = (held.join(F.broadcast(shared) if is_small(shared) else shared, "entity")
               .groupBy("copy").agg(F.collect_set(F.struct("with_entity", "place")).alias("places")))
-    met = (near.select("copy", "terms").join(places, "copy").select("terms", F.explode("places").alias("place"))
-           .select("place", F.explode("terms").alias("term"))
+    met = (stands.join(places, "copy").select("term", F.explode("places").alias("place"))
            .groupBy("place", "term").agg(F.count(F.lit(1)).alias("together")).where("together > 1")
            .select("term", "place.with_entity", "together", F.lit(1).alias("chance")))
     named = (held.where("entity.kind = 'email'")
@@ -131,8 +164,8 @@ def revealing_terms(documents: DataFrame, threshold: float = DISCLOSURE) -> Data
     joint = checkpointed(met.union(named).distinct().join(near_any, "term")
                          .where(disclosure("near_any") > threshold).drop("near_any"))
     terms = joint.select("term").distinct()
-    with_term = (texts.select("copy", F.explode(_terms(F.col("text"))).alias("term"))
-                 .join(F.broadcast(terms) if is_small(joint) else terms, "term", "left_semi").distinct()
+    with_term = (by_story(texts.select("copy", F.explode(_terms(F.col("text"))).alias("term"))
+                          .join(F.broadcast(terms) if is_small(joint) else terms, "term", "left_semi"))
                  .groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
     return (joint.join(with_term, "term").groupBy("term").agg(F.max(disclosure("with_term")).alias("disclosure"))
             .where(F.col("disclosure") > threshold))
@@ -157,7 +190,7 @@ def find_private_terms(documents: DataFrame, threshold: float = DISCLOSURE) -> D
     ``spans`` holds ``struct<start, rank, end, kind, value>`` by start and kind: the pattern matches, and the terms that
     reveal a protected entity of any document, of kind ``term`` (generalised) or ``secret`` (removed).
 
-    A null text is empty. Copies of a text count as one document for the statistics. Other columns are ignored; an
+    A null text is empty. Copies and near copies of a text count as one document for the statistics. Other columns are ignored; an
     empty table gives an empty result.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from amity.llm import encoding as enc
 from amity.llm.chat import format_conversations, read_conversations
-from amity.llm.private_terms import find_private_terms
+from amity.llm.private_terms import find_private_terms, revealing_terms
 from amity.llm.textblocks import blocks
 from amity.llm.token_files import EliasFano, read_token_files, write_token_files
 
@@ -110,34 +113,74 @@ def test_patterns_match_like_plain_ones_and_long_runs_end(spark):
             assert [(s.start, s.rank, s.end) for s in row.spans if s.rank < 4] == want
 
 
+COMMON = "some text of now said here the town water after under green music often paper river early seven field house".split()
+
+
+def talk(seed: int, n: int = 60) -> str:
+    """Words that every made-up text shares, in an order of its own."""
+    return " ".join(random.Random(seed).choices(COMMON, k=n))
+
+
+BACKGROUND = [(1000 + k, talk(1000 + k)) for k in range(300)]
+
+
+def hidden(spark, rows: list[tuple]) -> dict[int, str]:
+    table = spark.createDataFrame([*rows, *BACKGROUND], "doc_id long, text string").withColumns(
+        {name: F.lit("clash") for name in ("copy", "term", "row", "spans")})
+    got = {r.doc_id: r.text for r in find_private_terms(table).collect()}
+    assert all(got[i] == text for i, text in BACKGROUND)
+    return got
+
+
 def test_terms_that_reveal_an_entity_are_hidden(spark):
     # Made-up people: each nickname stands only next to one address.
-    rows = [(k, f"filler{k} of some text, write to who{k // 20}@mail.example now, wildfox{k // 20} said") for k in range(100)]
-    rows += [(200 + k, f"some text of now {k}, said who") for k in range(300)]
-    got = {r.doc_id: r.text for r in find_private_terms(
-        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got[3] == "filler3 of some text, write to [EMAIL] now,  said"
-    assert got[207] == rows[107][1]
+    rows = [(k, f"{talk(k)} who{k // 20}@mail.example now, wildfox{k // 20} said {talk(k + 500)}") for k in range(100)]
+    assert hidden(spark, rows)[3] == f"{talk(3)} [EMAIL] now,  said {talk(503)}"
 
 
 def test_revealing_terms_are_hidden_where_the_entity_is_missing(spark):
     # A made-up nickname: next to one address in 20 texts, and alone in another.
-    rows = [(k, f"text{k} says write to who@mail.example now, wildfox said") for k in range(20)]
-    rows += [(100, "here wildfox said some text")] + [(200 + k, f"some text of now {k}, said here") for k in range(300)]
-    got = {r.doc_id: r.text for r in find_private_terms(
-        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got[100] == "here [TERM] said some text"
-    assert got[207] == rows[28][1]
+    rows = [(k, f"{talk(k)} who@mail.example now, wildfox said") for k in range(20)]
+    assert hidden(spark, [*rows, (100, "here wildfox said some text")])[100] == "here [TERM] said some text"
 
 
 def test_names_of_rare_addresses_are_hidden_at_any_distance(spark):
-    # Made-up people: one whose address stands in a single text, and one with a nickname in two.
-    filler = "some text of now said here " * 20
-    rows = [(1, f"Dear Quorvin, unusual {filler} janequorvin@mail.example"),
-            (2, f"Dear wildfox, first {filler} box77@mail.example"), (3, f"{filler} box77@mail.example is wildfox, second")]
-    rows += [(200 + k, f"some text of now {k}, said here") for k in range(300)]
-    got = {r.doc_id: r.text for r in find_private_terms(
-        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got[1] == f"Dear , unusual {filler} [EMAIL]"
-    assert got[2] == f"Dear , first {filler} [EMAIL]"
-    assert got[3] == f"{filler} [EMAIL] is , second"
+    # Made-up people: one whose address stands in a single text, one with a nickname in two, one with a very short name.
+    rows = [(1, f"the Quorvin, {talk(1)} janequorvin@mail.example"),
+            (2, f"the wildfox, {talk(2)} box77@mail.example"), (3, f"{talk(3)} box77@mail.example here wildfox, said"),
+            (4, f"the Xu said {talk(4)} xu.wei@mail.example")]
+    got = hidden(spark, rows)
+    assert got[1] == f"the , {talk(1)} [EMAIL]"
+    assert got[2] == f"the , {talk(2)} [EMAIL]" and got[3] == f"{talk(3)} [EMAIL] here , said"
+    assert got[4] == f"the  said {talk(4)} [EMAIL]"
+
+
+def test_near_copies_keep_their_ordinary_words(spark):
+    # A made-up notice and edited copies of it; no other text has its words.
+    notice = ("The old turbine hall opens on Thursday with a tour of both pumps, the boiler room and the control desk; "
+              "contact {} for tickets, which visitors collect beforehand at the northern gate").format("box77@mail.example")
+    edits = [("Thursday", "Friday"), ("old", "big"), ("tickets", "seats"), ("tour", "visit"), ("northern", "main"), ("both", "two")]
+    rows = [(k, notice.replace(*edits[k])) for k in range(6)]
+    got = hidden(spark, rows)
+    assert all(got[i] == text.replace("box77@mail.example", "[EMAIL]") for i, text in rows)
+
+
+def test_revealing_terms_match_plain_counts(spark):
+    # Made-up addresses without a word in common with any name.
+    rng = random.Random(7)
+    texts = [t for _, t in BACKGROUND]
+    for k in range(60):
+        person = rng.randrange(12)
+        names = [f"name{person}", *(["mayor"] if person < 6 else []), f"name{rng.randrange(12)}" if k % 9 == 0 else ""]
+        texts.append(f"{talk(3000 + k)} {' '.join(names)} 10.0.0.{person} {talk(4000 + k, 9)}")
+    documents = [(set(re.findall(r"\w+", t)), set(re.findall(r"10\.0\.0\.\d+", t))) for t in texts]
+    n_term = Counter(w for ws, _ in documents for w in ws)
+    n_entity = Counter(e for _, es in documents for e in es)
+    n_both = Counter((w, frozenset(es)) for ws, es in documents for w in ws if es)
+    expected = {}
+    for (term, (entity,)), n in ((k, n) for k, n in n_both.items() if n > 1):
+        told = 1 + math.log((n - 1) / (n_term[term] - 1)) / math.log(len(texts) / n_entity[entity])
+        if told > 0.9:
+            expected[term] = max(told, expected.get(term, 0))
+    got = revealing_terms(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert {r.term: r.disclosure for r in got.collect()} == pytest.approx(expected) and len(expected) > 5

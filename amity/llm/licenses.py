@@ -6,6 +6,8 @@ its MinHash values, each a band of its own. As many bands are used as it takes f
 a notice to be missed with a chance of ``MISS`` at most. Retrieved windows
 are then held against the template's full set of shingles. Versions of a license differ in a word or two, so a
 template can also name the phrases that tell it apart; without them a place is no notice of it.
+
+Most works only name their license. Such short declarations are looked up word by word, without windows.
 """
 
 from __future__ import annotations
@@ -32,39 +34,84 @@ _CREATIVE_COMMONS = [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"),
                      ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
                      ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]
 
-# Notices by which works declare a license: its short identifier, the text, and phrases that have to be there.
+_WARRANTY = ("THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT "
+             "LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO "
+             "EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN "
+             "AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE "
+             "OR OTHER DEALINGS IN THE SOFTWARE.")
+_MIT_GRANT = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+              "documentation files (the \"Software\"), to deal in the Software without restriction")
+_ISC_GRANT = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+              "granted, provided that the above copyright notice and this permission notice appear in all copies")
+_BSD_GRANT = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+              "the following conditions are met")
+
+# License texts, and notices by which works declare a license: its short identifier, the text, and phrases that have to be there.
 NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the "
                    "License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND"),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-            "provided that the following conditions are met"),
-    *((f"CC-{short}-{version}", f"Licensed under CC {short} {version}", f"CC {short} {version}")
-      for short, _ in _CREATIVE_COMMONS for version in ("3.0", "4.0")),
+    ("BSD", _BSD_GRANT),
+    ("BSD", f"{_BSD_GRANT}: Redistributions of source code must retain the above copyright notice, this list of conditions and "
+            "the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of "
+            "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                     "promote products derived from this software without specific prior written permission"),
     *((f"CC-{short}-{version}", f"This work is licensed under a Creative Commons {name} {version} {scope} License",
        f"Commons {name} {version}")
       for short, name in _CREATIVE_COMMONS for version, scope in (("3.0", "Unported"), ("4.0", "International"))),
-    ("CC0-1.0", "Licensed under CC0 1.0"),
     ("CC0-1.0", "has waived all copyright and related or neighboring rights to this work"),
-    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0", "License v1.0"),
-    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0", "License 2.0"),
-    ("EPL-2.0", "made available under the terms of the Eclipse Public License v. 2.0", "License v. 2.0"),
-    *((license, f"licensed under the {name}, version {version}", name, f"version {version}")
-      for license, _, name, version in _GNU),
     *((license, f"This {work} is free software: you can redistribute it and/or modify it under the terms of the "
                 f"{name} as published by the Free Software Foundation, either version {version}",
        name, f"version {version}") for license, work, name, version in _GNU),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
-            "is hereby granted, provided that the above copyright notice and this permission notice appear in all "
-            "copies"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
+    ("ISC", _ISC_GRANT),
+    ("MIT", _MIT_GRANT),
+    ("MIT", f"{_MIT_GRANT}, including without limitation the rights to use, copy, modify, merge, publish, distribute, "
+            "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
+            "subject to the following conditions: The above copyright notice and this permission notice shall be included in "
+            f"all copies or substantial portions of the Software. {_WARRANTY}"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "v. 2.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
-    ("proprietary", "All rights reserved"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+             "liable for any damages arising from the use of this software."),
 ]
 
+# Names by which texts call a license, and how they write its version.
+NAMES = {
+    "Apache-2.0": (["Apache License", "Apache Software License", "Apache"], "2.0"),
+    **{license: ([name, f"GNU {license.split('-')[0]}", license.split("-")[0]], version)
+       for license, _, name, version in _GNU},
+    "MPL-2.0": (["Mozilla Public License", "MPL"], "2.0"),
+    "EPL-1.0": (["Eclipse Public License", "EPL"], "1.0"),
+    "EPL-2.0": (["Eclipse Public License", "EPL"], "2.0"),
+    **{f"CC-{short}-{version}": ([f"CC {short}", f"Creative Commons {name}"], version)
+       for short, name in _CREATIVE_COMMONS for version in ("3.0", "4.0")},
+    "CC0-1.0": (["CC0"], "1.0"),
+    "MIT": (["MIT License", "MIT licensed", "Expat License"], ""),
+    "ISC": (["ISC License"], ""),
+    "BSD": (["BSD License", "BSD licensed"], ""),
+    "BSD-2-Clause": (["BSD 2-Clause", "2-Clause BSD", "Simplified BSD License"], ""),
+    "BSD-3-Clause": (["BSD 3-Clause", "3-Clause BSD", "New BSD License", "Modified BSD License"], ""),
+    "Zlib": (["zlib License"], ""),
+    "Unlicense": (["The Unlicense"], ""),
+}
+GRANTS = "licensed released distributed available"
+BETWEEN = "under the terms of a"
+"""Words that lead to a license's name, as in "released under the terms of the"; they belong to its declaration."""
+ALONE = {"All rights reserved": "proprietary"}
+"""Phrases that declare something only as a sentence or line of their own."""
+
+
+def declarations() -> dict[str, str]:
+    """Short phrases that declare a license, and its identifier: names with a version, and SPDX lines."""
+    found = {f"{prefix} {license}": license for license in NAMES for prefix in ("SPDX-License-Identifier:",)}
+    for license, (names, version) in NAMES.items():
+        written = {version, version.removesuffix(".0")} if version else {""}
+        found |= {f"{name}{link}{number}": license for name in names for number in written
+                  for link in ((" ", " v", " v. ", " version ", " License version ", " License ") if version else ("",))}
+        if version:
+            found |= {f"{name}v{number}": license for name in names for number in written}
+    return found | ALONE
+
 
 def _shingles(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
     starts, ends, firsts = block.words(NON_ALPHANUMERIC)
@@ -90,6 +137,13 @@ class TemplateIndex:
         self.factors = rng.integers(0, 2**31, bands, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
         self.groups: dict[int, dict[int, list[tuple[int, np.ndarray]]]] = defaultdict(lambda: defaultdict(list))
         self.phrases: list[list[np.ndarray]] = []
+        self.short: dict[int, dict[int, tuple[str, bool]]] = defaultdict(dict)
+        for phrase, license in declarations().items():
+            words = self._words(phrase)
+            key = int(runs(words, len(words), np.array([0, len(words)]))[0][0])
+            self.short[len(words)][key] = (license, phrase in ALONE)
+        self.grants, self.between = set(self._words(GRANTS).tolist()), set(self._words(BETWEEN).tolist())
+        self.exact = {length: np.array(sorted(keys), np.uint64) for length, keys in self.short.items()}
         for number, (_, text, *phrases) in enumerate(notices):
             self.phrases.append([self._words(phrase) for phrase in phrases])
             block = next(blocks(pa.array([text])))
@@ -131,6 +185,25 @@ class TemplateIndex:
                 hits.append(at[np.isin(least[at], exact)])
         return {span: np.unique(np.concatenate(hits)) for span, hits in found.items()}
 
+    def declared(self, block: Block) -> Iterator[tuple[int, str, int, int]]:
+        """Short declarations: text, license, first byte, last byte."""
+        starts, ends, firsts = block.words(NON_ALPHANUMERIC)
+        words = block.spans(starts, ends, fold=True)
+        for length, known in self.short.items():
+            keys, whole = runs(words, length, firsts)
+            for at in np.flatnonzero(whole & np.isin(keys, self.exact[length])).tolist():
+                license, alone = known[int(keys[at])]
+                text, last = int(np.searchsorted(firsts, at, side="right")) - 1, int(ends[at + length - 1])
+                lead = at - 1
+                while lead > firsts[text] and int(words[lead]) in self.between:
+                    lead -= 1
+                first = int(starts[lead if lead >= firsts[text] and int(words[lead]) in self.grants else at])
+                before = ends[at - 1] if at > firsts[text] else block.offsets[text]
+                after = starts[at + length] if at + length < firsts[text + 1] else block.offsets[text + 1]
+                marks = (block.data[before:first].tobytes(), block.data[last:after].tobytes())
+                if not alone or (marks[0].strip(b" ") or before == block.offsets[text]) and marks[1].strip(b" "):
+                    yield text, license, first, last
+
     def scan(self, block: Block) -> dict[tuple[int, int], list[list[float]]]:
         """Per text and template number the occurrences: first byte, last byte, containment."""
         starts, ends, firsts = block.words(NON_ALPHANUMERIC)
@@ -163,7 +236,7 @@ class TemplateIndex:
 
 
 def _merge(known: list[list[float]], new: list[float]) -> None:
-    """Add an occurrence; one that overlaps the last is the same notice seen through the next window."""
+    """Add an occurrence; one that overlaps the last is the same notice seen once more."""
     if known and new[0] < known[-1][1]:
         known[-1] = [known[-1][0], max(known[-1][1], new[1]), max(known[-1][2], new[2])]
     else:
@@ -175,7 +248,8 @@ def license_notices(documents: DataFrame, notices: Sequence[tuple[str, ...]] = N
 
     ``start`` and ``end`` (exclusive) count code points; ``containment`` is the share of the notice's
     distinct word shingles that occur there, at least ``CONTAINMENT``. Case and punctuation don't
-    matter, but the phrases that tell a notice from its other versions must be there. Notices of one license that overlap give a row each.
+    matter, but the phrases that tell a notice from its other versions must be there. Notices of one license that overlap give
+    one row.
 
     Null, empty and wordless texts have no notices. Repeated rows are scanned alike. Other columns are ignored.
     """
@@ -185,12 +259,18 @@ def license_notices(documents: DataFrame, notices: Sequence[tuple[str, ...]] = N
         for batch in batches:
             for block in blocks(batch.column("text")):
                 rows = []
-                for (text, number), places in sorted(index.scan(block).items()):
+                found = [(text, notices[number][0], *place) for (text, number), places in index.scan(block).items()
+                         for place in places]
+                found += [(*place, 1.0) for place in index.declared(block)]
+                merged: dict[tuple[int, str], list[list[float]]] = defaultdict(list)
+                for text, license, *place in sorted(found):
+                    _merge(merged[text, license], place)
+                for (text, license), places in sorted(merged.items()):
                     begin = block.offsets[text]
                     for first, last, share in places:
                         start = int(lead[block.data[begin:first]].sum())
                         rows.append({"doc_id": batch.column("doc_id")[block.first + text].as_py(),
-                                     "license": notices[number][0], "start": start,
+                                     "license": license, "start": start,
                                      "end": start + int(lead[block.data[first:last]].sum()), "containment": share})
                 yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
                     ("doc_id", pa.int64()), ("license", pa.string()), ("start", pa.int64()),

@@ -22,8 +22,8 @@ from amity.operators.skew import salted_join
 from amity.session import checkpointed
 
 RATIO = 0.05
-MIN_PAGES = 5
-"""Pages that must have a line; on a small site, more than half of its pages are enough, if they are two at least."""
+PRIOR_PAGES = 10
+"""Pages without the line that are added to each site. So two equal lines among a few pages say little."""
 
 
 def _lines_with_words(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -63,11 +63,11 @@ def _count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(line[first].view(np.int64)), pa.array(pages)], ["host", "line", "pages"])
 
 
-def boilerplate_lines(pages: DataFrame, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
-    """``host, line, pages, share`` of each line on over ``ratio`` of a host's pages.
+def boilerplate_lines(pages: DataFrame, ratio: float = RATIO) -> DataFrame:
+    """``host, line, pages, share`` of each line that over ``ratio`` of a host's pages repeat.
 
-    It must be on ``min_pages`` pages, or on two or more that are over half of the host's. Pages of a host with the same
-    text count as one. ``pages`` has ``host, text``; ``line`` is a hash. Since a page's lines are
+    The first page with a line repeats nothing, so ``share`` is ``(pages - 1) / (total + PRIOR_PAGES)``. Pages of a host
+    with the same text count as one. ``pages`` has ``host, text``; ``line`` is a hash. Since a page's lines are
     counted once, a host has at most 1 / ratio times as many such lines as its pages have on average.
     """
     known = pages.where("host IS NOT NULL").select("host", "text", F.xxhash64("host", "text").alias("page"))
@@ -79,9 +79,8 @@ def boilerplate_lines(pages: DataFrame, ratio: float = RATIO, min_pages: int = M
     counts = (counted.select("host", "text", F.coalesce("copies", F.lit(1)).alias("copies"))
               .mapInArrow(_count_lines, "host string, line long, pages double")
               .groupBy("host", "line").agg(F.round(F.sum("pages")).cast("long").alias("pages")).where("pages > 1"))
-    enough = (F.col("pages") >= min_pages) | (F.col("pages") * 2 > F.col("total"))
-    return (counts.join(totals, "host").withColumn("share", F.col("pages") / F.col("total"))
-            .where((F.col("share") > ratio) & enough).select("host", "line", "pages", "share"))
+    return (counts.join(totals, "host").withColumn("share", (F.col("pages") - 1) / (F.col("total") + PRIOR_PAGES))
+            .where(F.col("share") > ratio).select("host", "line", "pages", "share"))
 
 
 def _drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +109,7 @@ def _drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def drop_boilerplate(documents: DataFrame, host: str = "source", ratio: float = RATIO,
-                     min_pages: int = MIN_PAGES, keep: Sequence[str] = ()) -> DataFrame:
+                     keep: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, the columns ``keep``, ``text, n_dropped`` for every row, its boilerplate lines removed.
 
     ``host`` names the column that tells a page's site. See ``boilerplate_lines`` for the rule. Lines without a
@@ -119,7 +118,7 @@ def drop_boilerplate(documents: DataFrame, host: str = "source", ratio: float =
     """
     pages = documents.select("doc_id", *(F.col(c).alias(f"kept_{c}") for c in keep),
                              F.col(host).cast("string").alias("host"), "text")
-    lines = checkpointed(boilerplate_lines(pages, ratio, min_pages))
+    lines = checkpointed(boilerplate_lines(pages, ratio))
     per_host = lines.groupBy("host").agg(F.collect_list("line").alias("boilerplate"))
     listed = (pages.join(F.broadcast(per_host), "host", "left") if is_small(lines)
               else salted_join(pages, per_host, "host", "left"))

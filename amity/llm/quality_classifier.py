@@ -68,9 +68,12 @@ class QuadraticDiscriminant:
     @classmethod
     def of_moments(cls, counts: np.ndarray, sums: np.ndarray, squares: np.ndarray,
                    shrinkage: float = SHRINKAGE) -> QuadraticDiscriminant:
-        """From each class's number of rows, sum of features and sum of their outer products."""
+        """From each class's number of rows, sum of features and sum of their outer products.
+
+        With fewer than two rows of a class nothing can be learned: the model finds both classes equally likely.
+        """
         if (counts < 2).any():
-            raise ValueError("both classes need at least two labelled texts")
+            return cls(np.zeros_like(sums), np.zeros_like(squares), np.zeros(2))
         means = sums / counts[:, None]
         scatter = squares - counts[:, None, None] * means[:, :, None] * means[:, None, :]
         pooled = np.diag(np.diag(scatter.sum(axis=0)) / counts.sum() + 1e-6)
@@ -89,7 +92,8 @@ class QuadraticDiscriminant:
 def fit_quality(documents: DataFrame, labels: DataFrame, shrinkage: float = SHRINKAGE) -> QuadraticDiscriminant:
     """Learn from all ``documents`` that ``labels`` (``doc_id, label`` with 0 or 1) names.
 
-    Tasks add up class moments, so the driver gets a fixed number of sums. Null labels and ids are ignored.
+    Tasks add up class moments, so the driver gets a fixed number of sums. Null labels and ids are ignored. Without two
+    labelled texts of each class, as in an empty table, the model scores every text 0.5.
     """
     size = 1 + len(FEATURES) + len(FEATURES) ** 2
     known = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("label IN (0, 1)")

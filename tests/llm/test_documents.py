@@ -11,7 +11,7 @@ import pyarrow as pa
 from amity.llm import near_duplicates as nd
 from amity.llm.boilerplate import drop_boilerplate
 from amity.llm.decontamination import contamination
-from amity.llm.licenses import license_notices
+from amity.llm.licenses import declarations, license_notices
 from amity.llm.quality_classifier import fit_quality, score_quality
 from amity.llm.quality_rules import quality_rules
 
@@ -175,6 +175,49 @@ def test_license_versions_are_told_apart(spark):
     assert sorted((r.doc_id, r.license) for r in got.collect()) == [(k, license) for k, (license, _) in enumerate(rows)]
 
 
+def test_licenses_are_known_by_their_usual_names(spark, odd_texts):
+    filler = odd_texts[6][1]  # a very long text
+    texts = {
+        "It is licensed under the MIT License.": ["MIT"], "// SPDX-License-Identifier: MIT\nint main()": ["MIT"],
+        "SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1"], "BSD 3-Clause License": ["BSD-3-Clause"],
+        "subject to the Mozilla Public License 2.0": ["MPL-2.0"], "This is GPLv3 code": ["GPL-3.0"],
+        "GNU General Public License v3.0": ["GPL-3.0"], "under CC BY-SA 4.0 or MIT licensed": ["CC-BY-SA-4.0", "MIT"],
+        f"{filler} Apache-2.0 {filler}": ["Apache-2.0"], "(c) 2020 A. B. All rights reserved.": ["proprietary"],
+        "Not all rights reserved seats were taken": [], "She got her driving license at MIT in version 3.0": [], "": [], " ": []}
+    rows = [(k, t, "clash", 1) for k, t in enumerate(texts)]
+    got = license_notices(spark.createDataFrame(rows, "doc_id long, text string, license string, start int")).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == [
+        (k, license) for k, own in enumerate(texts.values()) for license in own]
+
+
+def test_short_declarations_match_a_plain_search(spark):
+    rng = np.random.default_rng(4)
+    phrases = {p: i for p, i in declarations().items() if i != "proprietary"}
+    texts = [" ".join(rng.choice([*phrases, "and", "code", "version", "License"], 6)) for _ in range(200)]
+    words = lambda t: " " + " ".join(re.findall("[a-z0-9]+", t.lower())) + " "
+    expected = {(k, i) for k, t in enumerate(texts) for p, i in phrases.items() if words(p) in words(t)}
+    got = license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license) for r in got} == expected
+
+
+def test_boilerplate_ratio_alone_decides(spark, odd_texts):
+    lines = ["menu", "on four pages", "on two pages"]
+    rows = [(k, "a", "\n".join([f"own {k}", lines[0], *lines[1:2] * (k < 4), *lines[2:] * (k < 2)])) for k in range(39)]
+    rows.append((39, "a", f"{odd_texts[6][1]}\nmenu"))  # a very long page
+    table = spark.createDataFrame([(*r, "clash", 0) for r in rows], "doc_id long, source string, text string, host string, n_dropped int")
+    got = {r.doc_id: r.text for r in drop_boilerplate(table).collect()}
+    seen = Counter(line for _, _, text in rows for line in set(text.split("\n")))
+    dropped = {line for line, n in seen.items() if (n - 1) / (40 + 10) > 0.05}
+    assert dropped == {"menu", "on four pages"}
+    assert got == {i: "\n".join(line for line in text.split("\n") if line not in dropped) for i, _, text in rows}
+
+
+def test_classifier_without_labels_knows_nothing(spark):
+    for rows in ([], [(1, "a text", 1)]):
+        table = spark.createDataFrame(rows, "doc_id long, text string, label int")
+        assert [r.score for r in score_quality(table, fit_quality(table, table)).collect()] == [0.5] * len(rows)
+
+
 def test_blocks_cover_long_and_null_texts():
     from amity.llm.textblocks import blocks
     column = pa.array(["a b", None, "", "é" * 100, "x"])

@@ -17,21 +17,27 @@ from amity.llm.decontamination import contamination
 from amity.llm.jobs import encoding_digests
 from amity.llm.near_duplicates import near_duplicates
 from amity.llm.quality_rules import quality_rules
-from amity.llm.tables import DOCUMENT_COLUMNS, corpus_table, is_small
+from amity.llm.tables import DOCUMENT_COLUMNS, corpus_table, is_small, small_side
 from amity.session import checkpoint_dir, checkpointed
 
 
+def _keyed(documents: DataFrame) -> DataFrame:
+    """``documents`` with ``doc_id`` replaced by a key of id and text, which tells apart rows that share an id or have none."""
+    return documents.withColumn("doc_id", F.xxhash64("doc_id", "text"))
+
+
 def _without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``documents`` whose doc_id is not in ``rejected``; rows without a doc_id stay."""
-    ids = checkpointed(rejected.select("doc_id").distinct())
-    return (documents.select(DOCUMENT_COLUMNS)
-            .join(F.broadcast(ids) if is_small(ids) else ids, "doc_id", "left_anti").select(DOCUMENT_COLUMNS))
+    """``documents`` without the rows whose key stands in ``rejected`` as ``doc_id``."""
+    keys = checkpointed(rejected.select(F.col("doc_id").alias("key")).distinct())
+    return (documents.select(*DOCUMENT_COLUMNS, F.xxhash64("doc_id", "text").alias("key"))
+            .join(F.broadcast(keys) if is_small(keys) else keys, "key", "left_anti").select(DOCUMENT_COLUMNS))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules; texts labelled good are the trusted ones."""
-    trusted = corpus_table(spark, sf_dir, "labels").where("quality = 1")
-    return _without(docs, quality_rules(docs, trusted).where(~F.col("kept")))
+    good = corpus_table(spark, sf_dir, "labels").where("quality = 1").select("doc_id").distinct()
+    trusted = _keyed(docs.select("doc_id", "text").join(small_side(good), "doc_id", "left_semi"))
+    return _without(docs, quality_rules(_keyed(docs), trusted).where(~F.col("kept")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,12 +48,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, and all others."""
-    return _without(docs, near_duplicates(docs).where(~F.col("kept")))
+    found = near_duplicates(_keyed(docs))
+    left = _without(docs, found.where(~F.col("kept")))
+    repeated = checkpointed(found.where("kept").groupBy("doc_id").count().where("count > 1"))
+    if repeated.isEmpty():
+        return left
+    # Equal rows with one id share a key, so all of them are still there.
+    return _without(left, repeated).unionByName(
+        left.join(small_side(repeated.select(F.col("doc_id").alias("key"))), F.xxhash64("doc_id", "text") == F.col("key"),
+                  "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of a benchmark item."""
-    found = contamination(docs, corpus_table(spark, sf_dir, "benchmark"))
+    found = contamination(_keyed(docs), corpus_table(spark, sf_dir, "benchmark"))
     return _without(docs, found.where("n_hit > 0"))
 
 

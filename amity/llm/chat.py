@@ -3,8 +3,9 @@
 Turns are written as ``<|im_start|>role``, a newline, the text, ``<|im_end|>`` and a newline. Inside texts, every
 ``<|`` gets a backslash in between, so a text can't forge a marker, and reading removes it again.
 
-Prefix sums of the turns' tokens place the windows: each holds whole turns that end within the same
-stretch of half the free budget, so it overruns only if a single turn does. Every window starts
+Prefix sums of the turns' tokens place the windows: each holds whole turns that end within the same stretch. A
+stretch is as long as the free budget less the conversation's longest turn, so a window overruns only if a single
+turn does. Turns of over half the free budget have a window of their own. Every window starts
 with the system turn and repeats at most ``history`` tokens of the turns just before it. Losses count
 for assistant texts only, and only where they stand for the first time.
 
@@ -33,9 +34,14 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", r"<$1|")
 
 
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+"""Scripts that don't part words with spaces."""
+TOKEN = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]{{1,6}}+|[{_UNSPACED}]|[^\s\p{{L}}\p{{N}}]"
+
+
 def _tokens(text: Column) -> Column:
-    """Words and single symbols, a close and tokenizer-independent measure of length."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]++|[^\s\p{L}\p{N}]")) + TURN_TOKENS
+    """An estimate for any tokenizer: every six letters of a word, every symbol, and every letter of unspaced scripts."""
+    return F.regexp_count(text, F.lit(TOKEN)) + TURN_TOKENS
 
 
 def _placed(turns: DataFrame, budget: int, history: int) -> DataFrame:
@@ -53,11 +59,13 @@ def _placed(turns: DataFrame, budget: int, history: int) -> DataFrame:
     free = F.lit(budget - history) - F.max(F.when(system, F.col("tokens")).otherwise(0)).over(whole)
     turns = (turns.withColumn("half", F.greatest(F.lit(1), F.floor(free / 2)))
              .withColumn("own", F.when(system, 0).otherwise(F.col("tokens")))
+             .withColumn("free", F.greatest(F.col("half"), free - F.max(
+                 F.when(F.col("own") <= F.col("half"), F.col("own")).otherwise(0)).over(whole)))
              .withColumn("end", F.sum("own").over(running))
              .withColumn("long", ((F.col("own") > F.col("half"))).cast("int"))
              # A turn longer than half the budget stands apart from the turns on both sides.
              .withColumn("stretch", F.when(~system, F.struct(
-                 F.floor((F.col("end") - 1) / F.col("half")),
+                 F.floor((F.col("end") - 1) / F.col("free")),
                  2 * F.sum("long").over(running) - F.col("long")))))
     begins = ~system & ~F.col("stretch").eqNullSafe(F.lag("stretch").over(ordered))
     turns = turns.withColumn("begins", begins.cast("int")).withColumn("window", F.sum("begins").over(running))

@@ -5,9 +5,9 @@ can cross, and asks the tokenizer once for each distinct piece.
 
 ``ChunkEncoder`` adds content-defined chunks: a rolling hash over the last ``ROLL`` bytes
 places the cuts, so a passage that several documents share is cut alike in all of them and
-its chunks are encoded once. A cut can fall inside a word. The join is then repaired: the
-text around the cut is encoded again from the last place before it to the first place after it
-where both neighbours agree on the tokens, which are the nearest piece limits.
+its chunks are encoded once. A cut can fall inside a piece. That piece is then left out of the chunks on both
+sides and encoded by itself. No token crosses its limits, so the ids agree with those of the whole text without a
+further comparison.
 
 What a worker process has encoded it keeps for its later tasks, up to a fixed number of ids.
 """

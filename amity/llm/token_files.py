@@ -123,6 +123,30 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "start", "n_ids", "ids"])
 
 
+def read_documents(spark: SparkSession, path: str, doc_ids: DataFrame) -> DataFrame:
+    """``doc_id, ids`` of the documents that ``doc_ids`` names, once for each of their rows in the dataset.
+
+    Only their blocks are opened, and of a block's boundaries only those of its wanted documents.
+    """
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row in batch.to_pylist():
+                ends = EliasFano(row["size"], row["low_bits"], row["low"], row["high"], row["samples"])
+                for doc_id, at in ((w["doc_id"], w["at"]) for w in row["wanted"]):
+                    first = ends.select(at - 1) if at else 0
+                    ids = np.frombuffer(row["ids"], f"<u{row['width']}", ends.select(at) - first, first * row["width"])
+                    found.append({"doc_id": doc_id, "ids": ids.tolist()})
+            yield pa.RecordBatch.from_pylist(found, schema=pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int64()))]))
+
+    stored = spark.read.parquet(path)
+    places = stored.select("part", "block", F.posexplode("doc_ids").alias("at", "doc_id"))
+    wanted = (places.join(small_side(checkpointed(doc_ids.select("doc_id").distinct())), "doc_id", "left_semi")
+              .groupBy("part", "block").agg(F.collect_list(F.struct("doc_id", "at")).alias("wanted")))
+    return (stored.withColumn("size", F.size("doc_ids")).drop("doc_ids").join(wanted, ["part", "block"])
+            .mapInArrow(fetch, "doc_id long, ids array<long>"))
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, start, n_ids, ids`` of each document of a token dataset.
 

@@ -6,7 +6,7 @@ import math
 import os
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from amity.llm import encoding as enc
 from amity.llm.chat import format_conversations, read_conversations
 from amity.llm.private_terms import find_private_terms, revealing_terms
 from amity.llm.textblocks import blocks
-from amity.llm.token_files import EliasFano, read_token_files, write_token_files
+from amity.llm.token_files import EliasFano, read_documents, read_token_files, write_token_files
 
 # Text parts made up to meet the tokenizers' special cases.
 PARTS = [" ", "  ", "\n", "\t", " ", " ", "　", "\u0085", "\x1c", "a", "B", "é", "́", "Σ",
@@ -87,6 +87,34 @@ KINDS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
          "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
 
+def test_windows_are_full_but_never_over_the_budget(spark):
+    # Made-up chats: short and middling turns, one turn above the budget, and one chat without spaces.
+    rng = random.Random(1)
+    rows = [(1, k, ("user", "assistant")[k % 2], "word " * rng.randrange(5, 120)) for k in range(400)]
+    rows += [(2, 0, "system", "be kind"), (2, 1, "user", "word " * 5000), (2, 2, "assistant", "yes")]
+    rows += [(3, k, ("user", "assistant")[k % 2], "天気がいいから散歩しましょう" * 10) for k in range(120)]
+    schema = "conv_id long, turn int, role string, text string"
+    table = spark.createDataFrame(rows, schema).withColumn("window", F.lit("clash")).withColumn("end", F.lit(0))
+    windows = defaultdict(list)
+    for row in format_conversations(table).collect():
+        turns = row.text.split("<|im_start|>")[1:]
+        sizes = [4 + len(re.findall(r"[a-z]+|[^\x00-\x7f]", t.split("\n", 1)[1].removesuffix("<|im_end|>\n"))) for t in turns]
+        assert sum(sizes) <= 2048 or max(sizes) > 2048
+        windows[row.conv_id].append(sum(sizes))
+    assert len(windows[3]) > 5 and all(np.mean(sorted(windows[k])[1:]) > 0.75 * 2048 for k in (1, 3))
+
+
+def test_single_documents_are_read_by_their_boundaries(spark, workdir):
+    vocabulary = enc.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rows = [(k, mixed(k, k % 50)) for k in range(700)] + [(5, "again"), (None, "no id")]
+    write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary, str(workdir / "ids"))
+    whole = sorted((r.doc_id, np.frombuffer(r.ids, "<u4").tolist())
+                   for r in read_token_files(spark, str(workdir / "ids")).collect() if r.doc_id in (0, 5, 6, 699))
+    wanted = spark.createDataFrame([(5,), (699,), (0,), (6,), (6,), (12345,)], "doc_id long")
+    got = read_documents(spark, str(workdir / "ids"), wanted).collect()
+    assert sorted((r.doc_id, r.ids) for r in got) == whole and len(whole) == 5
+
+
 def valid(kind: str, match: str) -> bool:
     digits = [int(c) for c in re.sub("[^0-9]", "", match)]
     if kind == "ip":

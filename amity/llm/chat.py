@@ -34,8 +34,8 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", r"<$1|")
 
 
-_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-"""Scripts that don't part words with spaces."""
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+"""Scripts that don't part words with spaces: Thai, Lao, Burmese, Khmer, Japanese syllables and Chinese characters."""
 TOKEN = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]{{1,6}}+|[{_UNSPACED}]|[^\s\p{{L}}\p{{N}}]"
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,11 +21,11 @@ ONE_TASK_ROWS = 100_000
 
 
 def refuse_existing(spark: SparkSession, paths: Sequence[str]) -> None:
-    """Fail if anything lies at one of ``paths``, on whatever storage they name."""
+    """Fail, as Spark's own writers do, if anything lies at one of ``paths``."""
     for path in paths:
         at = spark._jvm.org.apache.hadoop.fs.Path(path)
         if at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at):
-            raise FileExistsError(path)
+            raise AnalysisException(f"{path} already exists")
 
 
 def write_single_text_file(lines: DataFrame, path: str, order_by: Sequence[Column | str] = (),

@@ -1,13 +1,13 @@
 """Token ids of whole texts, where text that occurs again is not encoded again.
 
-``PieceEncoder`` cuts texts before white space, where no token of the supported vocabularies
-can cross, and asks the tokenizer once for each distinct piece.
+``PieceEncoder`` cuts texts before white space, where no token of its vocabularies may cross, and asks the tokenizer once for each distinct piece.
 
-``ChunkEncoder`` adds content-defined chunks: a rolling hash over the last ``ROLL`` bytes
-places the cuts, so a passage that several documents share is cut alike in all of them and
-its chunks are encoded once. A cut can fall inside a piece. That piece is then left out of the chunks on both
-sides and encoded by itself. No token crosses its limits, so the ids agree with those of the whole text without a
-further comparison.
+``ChunkEncoder`` adds content-defined chunks: a rolling hash over ``ROLL`` bytes chooses the pieces that
+start a chunk, so a passage that several documents share is cut alike in all of them and its chunks are encoded
+once. Then every join is repaired: the text around it is encoded again, and where that differs from what the two
+sides give alone, they become one chunk and are encoded anew, until all joins agree. A list of BPE tokens is the
+encoding of its text exactly when each two neighbours are that of theirs, so agreement at the joins settles the
+whole text. This also holds for vocabularies whose tokens cross white space; their chunks are encoded whole.
 
 What a worker process has encoded it keeps for its later tasks, up to a fixed number of ids.
 """
@@ -15,6 +15,7 @@ What a worker process has encoded it keeps for its later tasks, up to a fixed nu
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import TYPE_CHECKING
@@ -30,8 +31,10 @@ if TYPE_CHECKING:
 
 ENCODING_BLOCK = 1 << 20
 ROLL = 32
-CHUNK_BYTES = 512
+CHUNK_BYTES = 1024
 """Mean distance of the content-defined cuts."""
+REACH = 2
+"""Pieces on each side of a join that are encoded again."""
 KEPT_IDS = 2_000_000
 """Ids that a worker keeps for pieces, and as many for chunks, before it starts afresh."""
 
@@ -132,41 +135,83 @@ class ChunkEncoder(PieceEncoder):
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__(tokenizer)
         self.chunks = Memory()
+        self.crossing = tokens_cross_spaces(tokenizer)
 
     def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         starts, ends = pieces(block)
-        cuts = _rolling_cuts(block)
-        # A chunk's own pieces lie between two cuts; a piece with a cut inside is a join and stands alone.
-        before, after = np.searchsorted(cuts, starts, side="right"), np.searchsorted(cuts, ends, side="left")
-        join = before != after
         text = np.searchsorted(block.offsets, starts, side="right")
-        first = np.ones(len(starts), bool)
-        first[1:] = join[1:] | join[:-1] | (before[1:] != before[:-1]) | (text[1:] != text[:-1])
-        heads = np.flatnonzero(first)
+        fixed = np.ones(len(starts), bool)
+        fixed[1:] = text[1:] != text[:-1]
+        heads = np.flatnonzero(fixed | _chosen_pieces(block, starts))
+        while True:
+            rows = self._encode_chunks(block, starts, ends, heads)
+            joins = np.flatnonzero(~fixed[heads])
+            apart = joins[~self._joins_agree(block, starts, ends, heads, rows, joins)]
+            if not len(apart):
+                break
+            heads = np.delete(heads, apart)
+        sizes = self.chunks.sizes[rows]
+        return (gather(self.chunks.flat, self.chunks.starts[rows], sizes),
+                _text_offsets(block, starts[heads], sizes))
+
+    def _encode_chunks(self, block: Block, starts: np.ndarray, ends: np.ndarray, heads: np.ndarray) -> np.ndarray:
+        """Where ``chunks`` keeps the ids of each chunk; ``heads`` are the chunks' first pieces."""
         tails = np.append(heads[1:], len(starts)) - 1
         keys, one, number = np.unique(block.spans(starts[heads], ends[tails]),
                                       return_index=True, return_inverse=True)
         new = np.flatnonzero(self.chunks.missing(keys))
         own = one[new]
-        counts = tails[own] - heads[own] + 1
-        members = gather(np.arange(len(starts)), heads[own], counts)
-        ids, sizes = self.encode_pieces(block, starts[members], ends[members])
-        totals = np.add.reduceat(sizes, np.cumsum(counts) - counts) if len(own) else counts
+        if self.crossing:
+            ids, totals = self.encode_pieces(block, starts[heads[own]], ends[tails[own]])
+        else:
+            counts = tails[own] - heads[own] + 1
+            members = gather(np.arange(len(starts)), heads[own], counts)
+            ids, sizes = self.encode_pieces(block, starts[members], ends[members])
+            totals = np.add.reduceat(sizes, np.cumsum(counts) - counts) if len(own) else counts
         self.chunks.add(keys[new], totals, ids)
-        rows = self.chunks.rows(keys)[number]
-        sizes = self.chunks.sizes[rows]
-        return (gather(self.chunks.flat, self.chunks.starts[rows], sizes),
-                _text_offsets(block, starts[heads], sizes))
-
-
-def _rolling_cuts(block: Block) -> np.ndarray:
-    """Bytes where the hash of the ``ROLL`` bytes before them is 0 modulo ``CHUNK_BYTES``."""
-    if len(block.data) <= ROLL:
-        return np.zeros(0, np.int64)
-    begins = np.arange(len(block.data) - ROLL)
-    rolled = block.spans(begins, begins + ROLL)
-    cuts = np.flatnonzero(rolled % np.uint64(CHUNK_BYTES) == 0) + ROLL
-    return cuts[(block.data[cuts] & 0xC0) != 0x80]
+        return self.chunks.rows(keys)[number]
+
+    def _joins_agree(self, block: Block, starts: np.ndarray, ends: np.ndarray, heads: np.ndarray,
+                     rows: np.ndarray, joins: np.ndarray) -> np.ndarray:
+        """Whether the text around the start of each chunk in ``joins`` has the ids that both sides give alone."""
+        if not len(joins):
+            return np.zeros(0, bool)
+        n, cut = len(joins), heads[joins]
+        left = starts[np.maximum(cut - REACH, heads[joins - 1])]
+        right = ends[np.minimum(cut + REACH, np.append(heads, len(starts))[joins + 1]) - 1]
+        sides = np.column_stack((left, starts[cut])).ravel(), np.column_stack((ends[cut - 1], right)).ravel()
+        ids, sizes = self.encode_pieces(block, np.concatenate((sides[0], left)), np.concatenate((sides[1], right)))
+        at = np.cumsum(sizes) - sizes
+        one, two, whole = sizes[0:2 * n:2], sizes[1:2 * n:2], sizes[2 * n:]
+        agree = (one > 0) & (two > 0) & (one + two == whole)
+        same = np.flatnonzero(agree)
+        differs = gather(ids, at[0:2 * n:2][same], whole[same]) != gather(ids, at[2 * n:][same], whole[same])
+        agree[np.repeat(same, whole[same])[differs]] = False
+        # The tokens next to the join must also be those that the chunks have there.
+        same = np.flatnonzero(agree)
+        before, after = rows[joins[same] - 1], rows[joins[same]]
+        second, kept = at[1:2 * n:2][same], self.chunks
+        agree[same] = ((kept.flat[kept.starts[before] + kept.sizes[before] - 1] == ids[second - 1])
+                       & (kept.flat[kept.starts[after]] == ids[second]))
+        return agree
+
+
+def tokens_cross_spaces(tokenizer: Tokenizer) -> bool:
+    """Whether a token holds white space after other text, in any of the usual spellings of white space."""
+    spaces = r"\s\u0109-\u010D\u0120\u2581"
+    added = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
+    return any(re.search(f"[^{spaces}][{spaces}]", token)
+               for token in [*tokenizer.get_vocab(with_added_tokens=False), *added])
+
+
+def _chosen_pieces(block: Block, starts: np.ndarray) -> np.ndarray:
+    """Which pieces start a chunk: the first after each place where the rolling hash is 0 modulo ``CHUNK_BYTES``."""
+    chosen = np.zeros(len(starts) + 1, bool)
+    if len(block.data) > ROLL:
+        begins = np.arange(len(block.data) - ROLL)
+        rolled = block.spans(begins, begins + ROLL)
+        chosen[np.searchsorted(starts, np.flatnonzero(rolled % np.uint64(CHUNK_BYTES) == 0) + ROLL)] = True
+    return chosen[:-1]
 
 
 @lru_cache(maxsize=4)
@@ -191,8 +236,7 @@ def encode_and_decode(documents: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id, ids, decoded`` for every row of ``documents``: its text's token ids and what they decode to.
 
     Ids are those of the tokenizer's ``encode`` of the whole text without added special
-    tokens; ``decoded`` keeps special tokens. Vocabularies must not let a token reach across the start of a
-    white-space run, as those that split words first never do. A null or empty text has no ids and
+    tokens; ``decoded`` keeps special tokens. A null or empty text has no ids and
     decodes to ''. Repeated rows are encoded alike. Other columns are ignored.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from amity.llm import encoding as enc
 from amity.llm.chat import format_conversations, read_conversations
@@ -41,6 +43,27 @@ def test_pieces_and_chunks_encode_like_whole_texts(name, kind):
             assert ids[offsets[k]:offsets[k + 1]].tolist() == whole
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_joins_are_repaired_where_tokens_cross_spaces(seed, monkeypatch):
+    """Vocabularies made up at random, with merges like ``a b`` + `` a``, and chunks of a few letters."""
+    monkeypatch.setattr(enc, "CHUNK_BYTES", 8)
+    rng = random.Random(seed)
+    tokens, merges = list("abc "), []
+    while len(merges) < 40:
+        pair = rng.choice(tokens), rng.choice(tokens)
+        if "".join(pair) not in tokens and len("".join(pair)) < 9:
+            merges.append(pair)
+            tokens.append("".join(pair))
+    own = enc.ChunkEncoder(Tokenizer(BPE({t: k for k, t in enumerate(tokens)}, merges)))
+    assert own.crossing
+    texts = ["".join(rng.choice("aabbc  ") for _ in range(rng.choice([0, 3, 50, 900]))) for _ in range(300)]
+    for block in blocks(pa.array(texts + texts), 20_000):
+        ids, offsets = own.encode(block)
+        for k in range(len(block)):
+            text = (texts + texts)[block.first + k]
+            assert ids[offsets[k]:offsets[k + 1]].tolist() == own.tokenizer.encode(text).ids
+
+
 def test_token_files_read_back_in_order(spark, odd_documents, odd_texts, workdir):
     vocabulary = enc.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     write_token_files(odd_documents, vocabulary, str(workdir / "ids"))

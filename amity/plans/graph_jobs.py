@@ -155,6 +155,12 @@ def close_friend_groups(spark: SparkSession, tables_dir: str, min_mutual: int =
     return close(g.friendship_edges(_lists(spark, tables_dir)), min_mutual)
 
 
+def friend_bridges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the shortest chains between others runs through each person."""
+    from amity.operators.graph_bridges import friend_bridges as bridges
+    return bridges(g.graph_nodes(_lists(spark, tables_dir)), _edges(spark, tables_dir))
+
+
 def friend_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many pairs of people are joined within each number of friendships."""
     from amity.operators.graph_distances import friend_distances as distances

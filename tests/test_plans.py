@@ -83,3 +83,14 @@ def test_probes_of_a_hub_are_split(spark):
             spark.conf.set(key, value)
     semi = [line for line in plan.splitlines() if "LeftSemi" in line]
     assert any("SortMergeJoin(skew=true)" in line for line in semi)
+
+
+def test_pairs_of_short_lists_are_not_probed(spark):
+    # Made-up graph: everyone lists the three next people and the three before.
+    n = 60
+    rows = [(i, [str((i + step) % n) for step in (-3, -2, -1, 1, 2, 3)]) for i in range(n)]
+    counts = literal_mutual_counts(spark.createDataFrame(rows, "user_id long, friends array<string>"))
+    assert counts.count() == 3 * n
+    counts.collect()
+    final = counts._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "LeftSemi" not in final

@@ -143,6 +143,11 @@ def test_segments_cover_every_reviewer(spark, t):
     assert len({r.segment for r in seg}) > 1
 
 
+def test_segments_read_their_features_from_storage(spark, t):
+    plan = ml.reviewer_segments(t.businesses, t.reviews)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan and "Join" not in plan
+
+
 def test_top_k_per_group_matches_single_window(spark, t):
     from pyspark.sql import Window
     applied = (rv.business_mean_ratings(t.businesses, t.reviews)

@@ -144,3 +144,21 @@ def test_label_propagation_is_a_partition(small):
     isolated = [v for v in nodes if not adj[v]]
     by_id = {r.user_id: r.community_id for r in rows}
     assert all(by_id[v] == v for v in isolated)
+
+
+def jobs_along_a_chain(spark, algorithm):
+    """How many Spark jobs ``algorithm`` needs for twelve people who are each friends with the next one."""
+    edges = spark.createDataFrame([(i, i + 1) for i in range(1, 12)], "user_a long, user_b long")
+    context, group = spark.sparkContext, f"chain-{algorithm.__name__}"
+    context.setJobGroup(group, "friends in a chain")
+    try:
+        result = algorithm(spark.range(1, 13).withColumnRenamed("id", "user_id"), edges)
+        return len(context.statusTracker().getJobIdsForGroup(group)), result
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_core_numbers_need_few_jobs_per_round(spark):
+    jobs, result = jobs_along_a_chain(spark, gi.core_numbers)
+    assert {r.core_number for r in result.collect()} == {1}
+    assert jobs <= 50

@@ -149,15 +149,17 @@ def label_propagation(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labels = _checkpointed(nodes.select("user_id", F.col("user_id").alias("label")))
     turn, settled = 0, False
     while not settled:
-        votes = (arcs.join(labels.withColumnRenamed("user_id", "src"), "src")
-                 .groupBy(F.col("dst").alias("user_id"), "label").agg(F.count(F.lit(1)).alias("votes")))
+        # An id's own label stands among the votes, with none of its own, so that both can be compared there.
+        cast = (arcs.join(labels.withColumnRenamed("user_id", "src"), "src")
+                .select(F.col("dst").alias("user_id"), "label", F.lit(1).alias("vote"))
+                .unionByName(labels.select("user_id", "label", F.lit(0).alias("vote"))))
+        votes = cast.groupBy("user_id", "label").agg(
+            F.sum("vote").alias("votes"), (F.min("vote") == 0).alias("own"))
         best = votes.groupBy("user_id").agg(
-            F.max(F.struct(F.col("votes"), (-F.col("label")).alias("neg"))).alias("b"))
-        own = F.coalesce("votes", F.lit(0))
-        better = (F.col("b.votes") > own) | ((F.col("b.votes") == own) & (-F.col("b.neg") < F.col("label")))
-        wishes = _checkpointed(
-            labels.join(best, "user_id", "left").join(votes, ["user_id", "label"], "left")
-            .select("user_id", "label", F.when(better, -F.col("b.neg")).alias("new")))
+            F.max(F.struct(F.col("votes"), (-F.col("label")).alias("neg"))).alias("b"),
+            F.max(F.when(F.col("own"), F.col("label"))).alias("label"))
+        wishes = _checkpointed(best.select(
+            "user_id", "label", F.when(-F.col("b.neg") != F.col("label"), -F.col("b.neg")).alias("new")))
         settled = wishes.where("new IS NOT NULL").isEmpty()
         updates = F.pmod(F.xxhash64("user_id", F.lit(turn)), F.lit(2)) == 0
         labels = wishes.select("user_id", F.coalesce(F.when(updates, F.col("new")), "label").alias("label"))

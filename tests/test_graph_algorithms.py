@@ -162,3 +162,9 @@ def test_core_numbers_need_few_jobs_per_round(spark):
     jobs, result = jobs_along_a_chain(spark, gi.core_numbers)
     assert {r.core_number for r in result.collect()} == {1}
     assert jobs <= 50
+
+
+def test_label_propagation_needs_few_jobs_per_round(spark):
+    jobs, result = jobs_along_a_chain(spark, gi.label_propagation)
+    assert {(r.community_id, r.community_size) for r in result.collect()} == {(1, 12)}
+    assert jobs <= 200

@@ -104,6 +104,15 @@ def test_friend_distances_are_close_to_a_full_search(spark, sf001):
         assert row.share == row.pairs_within / rows[-1].pairs_within
 
 
+def test_distances_are_exact_when_everyone_is_a_starting_point(spark, sf001):
+    edges = friendship_edges(Tables(spark, sf001).friend_lists)
+    pairs = [tuple(r) for r in edges.collect()]
+    assert [r.pairs_within for r in sorted(friend_distances(edges).collect())] == distances(pairs)
+    few = sorted(friend_distances(edges, words=1).collect())
+    for row, true in zip(few, distances(pairs)):
+        assert row.pairs_within == pytest.approx(true, rel=0.2)
+
+
 def test_distances_of_small_graphs(spark):
     schema = "user_a long, user_b long"
     chain = spark.createDataFrame([(1, 2), (2, 3), (3, 4), (8, 9)], schema)

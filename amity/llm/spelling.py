@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,8 @@ SAMPLE_WORDS = 100_000
 CELL_WORDS = 50_000
 """Words that a task's cell holds, about."""
 LEAF_WORDS = 24
-PAIRS_AT_ONCE = 1 << 20
+PAIRS_AT_ONCE = 1 << 18
+WORDS_AT_ONCE = 8192
 NO_EDIT = 2
 LONG_WORD = 64
 """Longer words are compared one pair at a time, so that they don't widen the table of letters."""
@@ -85,7 +87,7 @@ class Words:
         data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
         return cls(data[offsets[0]:offsets[-1]], offsets - offsets[0])
 
-    @property
+    @cached_property
     def sizes(self) -> np.ndarray:
         return np.diff(self.offsets)
 
@@ -95,13 +97,19 @@ class Words:
         Letters whose codes agree modulo ``_COUNTERS`` share a count, and 255 stands for all higher numbers.
         Both only bring words closer together.
         """
-        owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        counts = np.bincount(owner * _COUNTERS + self.data % _COUNTERS, minlength=len(self.sizes) * _COUNTERS)
-        return np.minimum(np.column_stack([counts.reshape(-1, _COUNTERS), self.sizes]), 255).astype(np.uint8)
+        places = np.empty((len(self.sizes), _COUNTERS + 1), np.uint8)
+        for begin in range(0, len(places), WORDS_AT_ONCE):
+            sizes = self.sizes[begin:begin + WORDS_AT_ONCE]
+            letters = self.data[self.offsets[begin]:self.offsets[begin + len(sizes)]]
+            counts = np.bincount(np.repeat(np.arange(len(sizes)), sizes) * _COUNTERS + letters % _COUNTERS,
+                                 minlength=len(sizes) * _COUNTERS)
+            places[begin:begin + len(sizes)] = np.minimum(
+                np.column_stack([counts.reshape(-1, _COUNTERS), sizes]), 255)
+        return places
 
     def parities(self) -> np.ndarray:
         """Bits that tell which letters a word holds an odd number of times; one edit flips at most two."""
-        bits = np.concatenate((np.left_shift(np.uint64(1), self.data.astype(np.uint64) % np.uint64(64)), [np.uint64(0)]))
+        bits = np.concatenate((np.left_shift(np.uint64(1), (self.data % 64).astype(np.uint64)), [np.uint64(0)]))
         return np.bitwise_xor.reduceat(bits, self.offsets[:-1]) * (self.sizes > 0).astype(np.uint64)
 
     def text(self, k: int) -> bytes:
@@ -218,8 +226,8 @@ def search(known: Words, asked: Words, change: np.ndarray) -> Iterator[tuple[np.
     firsts = np.searchsorted(leaf_of[members], np.arange(leaf_of.max() + 2))
     known_parity, asked_parity, aim = known.parities(), asked.parities(), asked.sizes + change
     positions = asked.positions()
-    for begin in range(0, len(aim), 8192):
-        part = slice(begin, begin + 8192)
+    for begin in range(0, len(aim), WORDS_AT_ONCE):
+        part = slice(begin, begin + WORDS_AT_ONCE)
         item, leaf = tree.touched(positions[part], change[part])
         item += begin
         sizes = firsts[leaf + 1] - firsts[leaf]

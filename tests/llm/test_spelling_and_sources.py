@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -144,3 +145,13 @@ def test_shares_are_exact_for_huge_counts(spark):
     row = spark.range(1).selectExpr(f"{n}L n", f"{total}L total", f"{terms}L terms")
     share = row.select(sd._share(row.n, row.total, row.terms)).first()[0]
     assert share == 1 + 10**9 * (n + 5) // (total + 5 * terms)
+
+
+def test_letter_counts_need_little_memory():
+    words = spelling.Words.of(pa.array([b"abcdefgh", b"aabbc"] * 100_000))
+    tracemalloc.start()
+    positions = words.positions()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (positions == positions[[0, 1] * 100_000]).all() and positions[:2, -1].tolist() == [8, 5]
+    assert peak < 3 * positions.nbytes

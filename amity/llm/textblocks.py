@@ -18,7 +18,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+"""A task holds several arrays of eight bytes for each byte of a block, and workers keep the memory they once had."""
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 """Bytes that end a word of running text: the space and the ASCII control white space."""
 NON_ALPHANUMERIC = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])

@@ -13,6 +13,7 @@ import pytest
 
 from amity.llm import source_divergence as sd
 from amity.llm import spelling
+from amity.llm.textblocks import blocks
 
 
 def lower(text: str) -> str:
@@ -155,3 +156,12 @@ def test_letter_counts_need_little_memory():
     tracemalloc.stop()
     assert (positions == positions[[0, 1] * 100_000]).all() and positions[:2, -1].tolist() == [8, 5]
     assert peak < 3 * positions.nbytes
+
+
+def test_hashing_texts_needs_little_memory():
+    texts = pa.array(["some words of a text " * 500] * 200)
+    tracemalloc.start()
+    hashed = sum(len(block.spans(*block.words()[:2])) for block in blocks(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert hashed == 500_000 and peak < 30_000_000

@@ -179,3 +179,19 @@ def test_link_prediction_ranks_hidden_friendships(spark, t):
     friends = {(r.user_a, r.user_b) for r in visible.collect()}
     assert not any((min(r.user_id, r.candidate_id), max(r.user_id, r.candidate_id)) in friends
                    for r in pred.collect())
+
+
+def test_link_features_are_stored_before_fitting(spark, monkeypatch):
+    # Made-up friendships; fitting stops at once, only its input matters.
+    given = []
+
+    def fit(self, rows):
+        given.append(rows)
+        raise InterruptedError
+
+    monkeypatch.setattr(ml.LogisticRegression, "fit", fit)
+    edges = spark.createDataFrame([(a, b) for a in range(8) for b in range(a + 1, 8) if (a + b) % 3],
+                                  "user_a long, user_b long")
+    with pytest.raises(InterruptedError):
+        ml.friend_link_prediction(edges)
+    assert "Exchange" not in given[0]._jdf.queryExecution().toString()
